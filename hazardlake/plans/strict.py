@@ -32,13 +32,23 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables_dir, n) for n in names]
 
 
+def valid_quakes(records: DataFrame) -> DataFrame:
+    """Decoded quake records with an id, resolved position, passing the rules."""
+    decoded = events.resolve_position(events.require_id(topics.decode_quakes_strict(records)))
+    return decoded.where(events.quake_is_valid(decoded))
+
+
+def valid_fires(records: DataFrame) -> DataFrame:
+    """Decoded fire records with an id, resolved position, passing the rules."""
+    decoded = events.resolve_position(events.require_id(topics.decode_fires(records)))
+    return decoded.where(events.fire_is_valid(decoded))
+
+
 def process_quakes(records: DataFrame, gazetteer: DataFrame,
                    processed_time: Column | None = None,
                    max_km: float = geocode.DEFAULT_MAX_KM) -> DataFrame:
     """Quake records -> validated, first valid arrival, graded, located."""
-    decoded = events.resolve_position(events.require_id(topics.decode_quakes_strict(records)))
-    valid = decoded.where(events.quake_is_valid(decoded))
-    firsts = dedup.first_arrival(valid)
+    firsts = dedup.first_arrival(valid_quakes(records))
     graded = firsts.withColumns({
         "type": F.lit(events.EARTHQUAKE),
         "processed_time": processed_time if processed_time is not None else F.current_timestamp(),
@@ -54,9 +64,7 @@ def process_fires(records: DataFrame, gazetteer: DataFrame,
                   processed_time: Column | None = None,
                   max_km: float = geocode.DEFAULT_MAX_KM) -> DataFrame:
     """Fire records -> validated, first valid arrival, graded, located."""
-    decoded = events.resolve_position(events.require_id(topics.decode_fires(records)))
-    valid = decoded.where(events.fire_is_valid(decoded))
-    firsts = dedup.first_arrival(valid)
+    firsts = dedup.first_arrival(valid_fires(records))
     graded = firsts.withColumns({
         "type": F.lit(events.FIRE),
         "processed_time": processed_time if processed_time is not None else F.current_timestamp(),
