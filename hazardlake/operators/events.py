@@ -70,7 +70,8 @@ def fire_is_valid(df: DataFrame) -> Column:
 def rejection_reason(event_type: str) -> Column:
     """First failing strict rule of a decoded record, or null if it passes.
 
-    Expects resolved ``latitude``/``longitude`` and a ``payload_ok`` flag.
+    Expects resolved ``latitude``/``longitude``. A payload that is not a
+    JSON object decodes with a null id, so ``no_id`` covers it too.
     """
     position_ok = valid_position(F.col("latitude"), F.col("longitude"))
     if event_type == EARTHQUAKE:
@@ -80,7 +81,7 @@ def rejection_reason(event_type: str) -> Column:
     else:
         measure_ok = F.coalesce(F.col("frp") >= 0.0, F.lit(False))
         measure_reason = "bad_frp"
-    return (F.when(~F.col("payload_ok") | F.col("id").isNull(), F.lit("no_id"))
+    return (F.when(F.col("id").isNull(), F.lit("no_id"))
              .when(~position_ok, F.lit("bad_coordinates"))
              .when(~measure_ok, F.lit(measure_reason)))
 

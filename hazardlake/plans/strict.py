@@ -137,17 +137,9 @@ def hazard_alerts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_records(records: DataFrame, event_type: str) -> DataFrame:
     """Records that strict processing rejects, with the first rule they fail:
     ``no_id``, ``bad_coordinates``, then ``bad_magnitude`` or ``bad_frp``."""
-    schema = schemas.QUAKE_STRICT if event_type == events.EARTHQUAKE else schemas.FIRE_STRICT
-    measure = "magnitude" if event_type == events.EARTHQUAKE else "frp"
-    parsed = records.select(
-        "topic", F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("long").alias("offset"),
-        topics.payload_is_object(F.col("value")).alias("payload_ok"),
-        F.from_json(topics.payload_text(F.col("value")), schema).alias("m"))
-    flat = parsed.select("topic", "partition", "offset", "payload_ok",
-                         F.col("m.id").alias("id"), F.col("m.latitude").alias("latitude"),
-                         F.col("m.longitude").alias("longitude"), F.col(f"m.{measure}").alias(measure))
-    resolved = events.resolve_position(flat)
+    decode = topics.decode_quakes_strict if event_type == events.EARTHQUAKE else topics.decode_fires
+    decoded = decode(records, keep=("topic",))
+    resolved = events.resolve_position(decoded)
     return (resolved.withColumn("reason", events.rejection_reason(event_type))
                     .where(F.col("reason").isNotNull())
                     .select("topic", "partition", "offset",
@@ -168,18 +160,16 @@ def topic_quality(records: DataFrame) -> DataFrame:
     aggregations: per (topic, id) first, which collapses repeats map-side,
     then per topic.
     """
-    flagged = records.select(
-        "topic",
-        topics.payload_is_object(F.col("value")).alias("ok"),
-        F.from_json(topics.payload_text(F.col("value")), "id string")["id"].alias("id"))
-    per_id = (flagged.groupBy("topic", "ok", "id")
+    flagged = topics.decode_ids(records)
+    per_id = (flagged.groupBy("topic", "payload_ok", "id")
                      .agg(F.count(F.lit(1)).alias("n")))
+    ok = F.col("payload_ok")
     return (per_id.groupBy("topic").agg(
                 F.sum("n").alias("records"),
-                F.sum(F.when(~F.col("ok"), F.col("n")).otherwise(0)).alias("undecodable"),
-                F.sum(F.when(F.col("ok") & F.col("id").isNull(), F.col("n")).otherwise(0)).alias("missing_id"),
-                F.count(F.when(F.col("ok") & F.col("id").isNotNull(), F.lit(1))).alias("distinct_ids"),
-                F.sum(F.when(F.col("ok") & F.col("id").isNotNull(), F.col("n") - 1).otherwise(0)).alias("repeated"))
+                F.sum(F.when(~ok, F.col("n")).otherwise(0)).alias("undecodable"),
+                F.sum(F.when(ok & F.col("id").isNull(), F.col("n")).otherwise(0)).alias("missing_id"),
+                F.count(F.when(ok & F.col("id").isNotNull(), F.lit(1))).alias("distinct_ids"),
+                F.sum(F.when(ok & F.col("id").isNotNull(), F.col("n") - 1).otherwise(0)).alias("repeated"))
             .select("topic", *[F.col(c).cast("long").alias(c) for c in
                                ["records", "undecodable", "missing_id", "distinct_ids", "repeated"]]))
 

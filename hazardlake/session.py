@@ -41,9 +41,30 @@ def build_session(app_name: str = "hazardlake", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Tables whose rows are events (large, and parsed row by row downstream).
+EVENT_TABLES = frozenset({"quake_messages", "fire_messages", "fire_rows", "quake_snapshots"})
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
+
+    Event tables are spread over the cluster's cores when the scan alone
+    would give fewer splits (see :func:`spread`).
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in EVENT_TABLES else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan yields
+    fewer partitions than that (a small file with one row group is one
+    split), so that per-row parsing runs on every core.
+
+    A large multi-file input already has more splits than cores and is
+    returned unchanged: no extra shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -8,6 +8,8 @@ stream of landed records, because they only use the envelope columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from hazardlake.functions.times import parse_event_time
 
 QUAKE_TOPIC = "earthquake-events"
 FIRE_TOPIC = "fire-events"
+CORRUPT = "_corrupt_record"
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -58,72 +61,70 @@ def raw_messages(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", payload_text(F.col("value")).alias("message"))
 
 
-def _decoded(records: DataFrame, schema: T.StructType) -> DataFrame:
+def _decoded(records: DataFrame, schema: T.StructType, carry: Sequence[str] = ()) -> DataFrame:
     """Payload fields next to the envelope's lineage columns.
 
     Unknown fields are ignored; a field of the wrong JSON kind is null while
     its siblings survive; a payload that is not a JSON object gives nulls.
+    ``carry`` names envelope columns to keep.
+
+    The parse sits inside a one-element ``explode``: predicates on decoded
+    fields cannot be pushed below a generator, so each payload is parsed
+    exactly once however many fields later filters use (pushed below a plain
+    projection, every referenced field would re-parse the text).
     """
+    parsed = F.from_json(payload_text(F.col("value")), schema)
     return records.select(
-        F.from_json(payload_text(F.col("value")), schema).alias("m"),
+        *carry,
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
-    )
+        F.explode(F.array(parsed)).alias("m"))
 
 
-def decode_quakes(records: DataFrame) -> DataFrame:
+def decode_quakes(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Quake records with text fields, numeric magnitude and position, and a
     parsed ``event_time``; broken payloads are kept as all-null rows."""
-    d = _decoded(records, schemas.QUAKE_MESSAGE)
+    d = _decoded(records, schemas.QUAKE_MESSAGE, keep)
     return d.select(
         "partition", "offset",
         *[F.col(f"m.{f.name}").alias(f.name) for f in schemas.QUAKE_MESSAGE.fields],
         parse_event_time(F.col("m.time")).alias("event_time"),
-        "kafka_timestamp",
-    )
+        "kafka_timestamp", *keep)
 
 
-def decode_quakes_strict(records: DataFrame) -> DataFrame:
+def decode_quakes_strict(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Quake records against the strict schema: ``time`` is a timestamp."""
-    d = _decoded(records, schemas.QUAKE_STRICT)
-    fields = [F.col(f"m.{f.name}").alias(f.name) for f in schemas.QUAKE_STRICT.fields if f.name != "time"]
+    d = _decoded(records, schemas.QUAKE_STRICT, keep)
+    rest = [f.name for f in schemas.QUAKE_STRICT.fields if f.name not in ("id", "time")]
     return d.select(
         F.col("m.id").alias("id"),
         parse_event_time(F.col("m.time")).alias("time"),
-        *fields[1:],
-        "kafka_timestamp", "partition", "offset",
-    )
+        *[F.col(f"m.{c}").alias(c) for c in rest],
+        "kafka_timestamp", "partition", "offset", *keep)
 
 
-def decode_fires(records: DataFrame) -> DataFrame:
+def decode_fires(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fire records against the strict fire schema; ``time`` is a timestamp.
 
     The producer sends coordinates as quoted text, which the numeric schema
     reads as null.
     """
-    d = _decoded(records, schemas.FIRE_STRICT)
+    d = _decoded(records, schemas.FIRE_STRICT, keep)
     return d.select(
         F.col("m.id").alias("id"),
         parse_event_time(F.col("m.time")).alias("time"),
-        F.col("m.frp").alias("frp"),
-        F.col("m.city").alias("city"),
-        F.col("m.country").alias("country"),
-        F.col("m.latitude").alias("latitude"),
-        F.col("m.longitude").alias("longitude"),
-        "kafka_timestamp", "partition", "offset",
-    )
-
-
-CORRUPT = "_corrupt_record"
-
-
-def payload_is_object(value: Column) -> Column:
-    """True when the payload is a JSON object (NaN tokens allowed).
-
-    The parser's corrupt-record column is filled for broken text, arrays,
-    scalars and ``null``; empty or missing payloads give a null struct.
-    """
-    probe = F.from_json(payload_text(value), T.StructType([T.StructField(CORRUPT, T.StringType())]),
-                        {"columnNameOfCorruptRecord": CORRUPT})
-    return probe.isNotNull() & probe[CORRUPT].isNull()
+        *[F.col(f"m.{c}").alias(c) for c in ("frp", "city", "country", "latitude", "longitude")],
+        "kafka_timestamp", "partition", "offset", *keep)
+
+
+def decode_ids(records: DataFrame) -> DataFrame:
+    """``topic``, ``id`` and ``payload_ok`` (the payload is a JSON object,
+    NaN tokens allowed) of every record, from one parse. Any JSON value fits
+    a text field, so the parser flags a record only when it is not an
+    object."""
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(payload_text(F.col("value")), schema, {"columnNameOfCorruptRecord": CORRUPT})
+    d = records.select("topic", F.explode(F.array(parsed)).alias("m"))
+    return d.select("topic", F.col("m.id").alias("id"),
+                    (F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull()).alias("payload_ok"))

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from hazardlake import schemas
 from hazardlake.operators import dedup, events
 from hazardlake.plans.strict import process_fires, process_quakes, valid_fires, valid_quakes
+from hazardlake.session import spread
 from hazardlake.sources import topics
 from hazardlake.streaming import batches
 
@@ -76,7 +77,7 @@ class LenientBatch:
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        decoded = topics.decode_quakes(records).persist()
+        decoded = topics.decode_quakes(spread(records)).persist()
         try:
             batches.write_once(spark, decoded, self.layout.raw, batch_id)
             with_id = events.require_id(decoded)
@@ -135,7 +136,7 @@ class StrictBatch:
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        cached = records.persist()
+        cached = spread(records).persist()
         try:
             self._process(spark, cached, batch_id)
         finally:
