@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake import schemas
 from hazardlake.functions import grading
 from hazardlake.functions.places import place_city, place_country
 from hazardlake.operators import alerts, dedup, events, geocode, metrics

@@ -10,10 +10,7 @@ never see a batch twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
@@ -49,27 +46,6 @@ def write_once(spark: SparkSession, rows: DataFrame, root: str, batch_id: int,
     return True
 
 
-def stored_before(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
-    """Rows of batches before ``batch_id`` (None when nothing is stored)."""
-    if not _fs_exists(spark, root):
-        return None
-    stored = spark.read.schema(_with_batch(schema)).parquet(root)
-    return stored.where(F.col(BATCH_COLUMN) < batch_id)
-
-
-def insert_new_keys(spark: SparkSession, firsts: DataFrame, root: str, batch_id: int,
-                    keys: Sequence[str]) -> DataFrame:
-    """Rows of ``firsts`` (already one per key) whose key no earlier batch
-    stored; they are written as batch ``batch_id`` and returned (read back
-    from the committed folder, so a retry returns the same rows)."""
-    keys = list(keys)
-    if not is_written(spark, root, batch_id):
-        earlier = stored_before(spark, root, firsts.schema, batch_id)
-        new = firsts if earlier is None else firsts.join(earlier.select(*keys), keys, "left_anti")
-        write_once(spark, new, root, batch_id)
-    return spark.read.schema(firsts.schema).parquet(batch_path(root, batch_id))
-
-
 def _with_batch(schema: T.StructType) -> T.StructType:
     if BATCH_COLUMN in schema.fieldNames():
         return schema

@@ -12,49 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazardlake import schemas
 from hazardlake.operators import alerts as alert_ops
 from hazardlake.operators import events, metrics, sinks
 from hazardlake.streaming import batches, state
-from hazardlake.streaming.processing import MARK_SCHEMA, LenientLayout, StrictLayout
+from hazardlake.streaming.processing import LENIENT_STORED, MARK, PROCESSED_STORED, Layout
 
 WATERMARK_DELAY = "2 hours"
 
 
-def _marked(processed: DataFrame, marks: DataFrame, time_col: str) -> DataFrame:
-    """Processed rows plus watermark marks (flagged ``_mark``), aligned."""
-    rows = processed.withColumn("_mark", F.lit(False))
-    cols = [c for c in rows.columns if c not in (time_col, "type", "_mark")]
-    mark_rows = marks.select(
-        *[F.lit(None).cast(processed.schema[c].dataType).alias(c) for c in cols],
-        F.col("time").alias(time_col), F.col("type"), F.lit(True).alias("_mark"))
-    if "type" not in processed.columns:
-        mark_rows = mark_rows.drop("type")
-    return rows.unionByName(mark_rows)
+def processed_stream(spark: SparkSession, layout: Layout, stored=PROCESSED_STORED) -> DataFrame:
+    """The processed collection as a stream of events (marks left out)."""
+    rows = batches.stream_batches(spark, layout.processed, stored)
+    return rows.where(~F.col(MARK)).drop(MARK)
 
 
-def hourly_windows(spark: SparkSession, layout: LenientLayout,
-                   delay: str = WATERMARK_DELAY) -> DataFrame:
+def hourly_windows(spark: SparkSession, layout: Layout, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming hourly statistics per place over the processed collection,
-    watermarked on event time by every quake record the job saw."""
-    processed = batches.stream_batches(spark, layout.processed, schemas.LENIENT_EVENT).select(
-        "event_time", "place", "magnitude")
-    marks = batches.stream_batches(spark, layout.marks, MARK_SCHEMA)
-    rows = _marked(processed, marks, "event_time").withWatermark("event_time", delay)
-    agg = (rows.groupBy(F.window("event_time", "1 hour").alias("w"), "place", "_mark")
+    watermarked on event time by every quake record the job saw (the marks
+    stored with each batch)."""
+    rows = (batches.stream_batches(spark, layout.processed, LENIENT_STORED)
+                   .select("event_time", "place", "magnitude", MARK)
+                   .withWatermark("event_time", delay))
+    agg = (rows.groupBy(F.window("event_time", "1 hour").alias("w"), "place", MARK)
                .agg(F.avg("magnitude").alias("avg_magnitude"), F.count(F.lit(1)).alias("count")))
-    return (agg.where(~F.col("_mark"))
+    return (agg.where(~F.col(MARK))
                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        "place", "avg_magnitude", "count"))
 
 
-def final_windows_writer(spark: SparkSession, layout: LenientLayout, path: str) -> DataStreamWriter:
+def final_windows_writer(spark: SparkSession, layout: Layout, path: str) -> DataStreamWriter:
     """Each hour window once, with final values, when the watermark closes it."""
     return (hourly_windows(spark, layout).writeStream.outputMode("append").format("parquet")
             .option("path", path).option("checkpointLocation", layout.checkpoint("hourly_final")))
 
 
-def update_windows_writer(spark: SparkSession, layout: LenientLayout, path: str) -> DataStreamWriter:
+def update_windows_writer(spark: SparkSession, layout: Layout, path: str) -> DataStreamWriter:
     """Running values of every window touched by a micro-batch (update mode),
     each batch's updates stored once under its batch folder."""
     def write(updates: DataFrame, batch_id: int) -> None:
@@ -63,62 +55,62 @@ def update_windows_writer(spark: SparkSession, layout: LenientLayout, path: str)
             .foreachBatch(write).option("checkpointLocation", layout.checkpoint("hourly_update")))
 
 
-def hazard_minute_metrics(spark: SparkSession, layout: StrictLayout,
+def hazard_minute_metrics(spark: SparkSession, layout: Layout,
                           delay: str = WATERMARK_DELAY) -> DataFrame:
     """Per-minute metrics of both hazards; each hazard has its own watermark
-    and the slower one holds back the shared one (the minimum)."""
+    (from its rows and marks) and the slower one holds back the shared one
+    (the minimum)."""
     streams = []
     for hazard in (events.EARTHQUAKE, events.FIRE):
-        processed = (batches.stream_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
-                     .where(F.col("type") == hazard)
-                     .select("time", "type", "severity", "magnitude", "frp"))
-        marks = batches.stream_batches(spark, layout.marks, MARK_SCHEMA).where(F.col("type") == hazard)
-        streams.append(_marked(processed, marks, "time").withWatermark("time", delay))
+        rows = (batches.stream_batches(spark, layout.processed, PROCESSED_STORED)
+                .where(F.col("type") == hazard)
+                .select("time", "type", "severity", "magnitude", "frp", MARK))
+        streams.append(rows.withWatermark("time", delay))
     rows = streams[0].unionByName(streams[1])
-    agg = (rows.groupBy(F.window("time", "1 minute").alias("w"), "type", "severity", "_mark")
+    agg = (rows.groupBy(F.window("time", "1 minute").alias("w"), "type", "severity", MARK)
                .agg(F.count(F.lit(1)).alias("count"),
                     F.avg("magnitude").alias("avg_magnitude"), F.max("magnitude").alias("max_magnitude"),
                     F.avg("frp").alias("avg_frp"), F.max("frp").alias("max_frp")))
-    return (agg.where(~F.col("_mark"))
+    return (agg.where(~F.col(MARK))
                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        F.col("type").alias("event_type"), "severity", "count", "avg_magnitude",
                        "max_magnitude", "avg_frp", "max_frp")
                .select(*metrics.METRIC_COLUMNS))
 
 
-def metrics_writer(spark: SparkSession, layout: StrictLayout, path: str) -> DataStreamWriter:
+def metrics_writer(spark: SparkSession, layout: Layout, path: str) -> DataStreamWriter:
     return (hazard_minute_metrics(spark, layout).writeStream.outputMode("append").format("parquet")
             .option("path", path).option("checkpointLocation", layout.checkpoint("metrics")))
 
 
-def alerts_writer(spark: SparkSession, layout: StrictLayout, rules: DataFrame, path: str,
+def alerts_writer(spark: SparkSession, layout: Layout, rules: DataFrame, path: str,
                   cooldown_seconds: float = 60.0) -> DataStreamWriter:
     """Threshold alerts of the processed events, rate limited with
     checkpointed per-key state."""
-    processed = batches.stream_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
+    processed = processed_stream(spark, layout)
     candidates = alert_ops.threshold_alerts(processed, rules)
     limited = state.cooldown_stream(candidates, cooldown_seconds)
     return (limited.writeStream.outputMode("append").format("parquet")
             .option("path", path).option("checkpointLocation", layout.checkpoint("alerts")))
 
 
-def json_writer(spark: SparkSession, layout: StrictLayout, path: str) -> DataStreamWriter:
-    processed = batches.stream_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
+def json_writer(spark: SparkSession, layout: Layout, path: str) -> DataStreamWriter:
+    processed = processed_stream(spark, layout)
     return sinks.json_lines_writer(processed, path, layout.checkpoint("json"))
 
 
-def archive_writer(spark: SparkSession, layout: StrictLayout, path: str) -> DataStreamWriter:
-    processed = batches.stream_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
+def archive_writer(spark: SparkSession, layout: Layout, path: str) -> DataStreamWriter:
+    processed = processed_stream(spark, layout)
     return sinks.archive_writer(processed, path, layout.checkpoint("archive"))
 
 
-def routed_writer(spark: SparkSession, layout: StrictLayout, sink_name: str, target: str,
+def routed_writer(spark: SparkSession, layout: Layout, sink_name: str, target: str,
                   table: str = "hazard_events") -> tuple[str, DataStreamWriter]:
     """The writer of the sink named in configuration (case ignored; unknown
     names fall back to the console). The wide-column kind stores the REST
     request bodies under ``target``, ready for delivery."""
     kind = sinks.sink_kind(sink_name)
-    processed = batches.stream_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
+    processed = processed_stream(spark, layout)
     checkpoint = layout.checkpoint(f"route_{kind}")
     if kind == "json":
         return kind, sinks.json_lines_writer(processed, target, checkpoint)

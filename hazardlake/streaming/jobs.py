@@ -7,7 +7,7 @@ cluster's ``spark.checkpoint.dir``: collections, consumer outputs and one
 checkpoint per query. The ``availableNow`` trigger drains what is there and
 stops, which is how a scheduled run (or a test) uses these jobs; a
 long-running deployment starts the same writers with a processing-time
-trigger instead.
+trigger instead (``once=False``).
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazardlake import schemas
 from hazardlake.operators import sinks
 from hazardlake.session import job_dir, read_table, use_utc
 from hazardlake.sources import collections, topics
 from hazardlake.streaming import batches, consumers
-from hazardlake.streaming.processing import (COUNT_SCHEMA, LenientBatch, LenientLayout, StrictBatch,
-                                             StrictLayout)
+from hazardlake.streaming.processing import (LENIENT_STORED, MARK, PROCESSED_STORED, Layout, LenientBatch,
+                                             StrictBatch, batch_counts, lenient_updates, strict_updates)
 
 EVENT_TRIGGER = "5 seconds"
 METRICS_TRIGGER = "60 seconds"
@@ -43,32 +44,44 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path)
 
 
-def run(writer: DataStreamWriter, name: str, once: bool = True) -> None:
-    """Start a named query and, for a drain run, wait until it finishes."""
+def run(writer: DataStreamWriter, name: str, once: bool = True,
+        trigger: str = EVENT_TRIGGER) -> StreamingQuery:
+    """Start a named query: a drain run (``availableNow``, waited for) or a
+    long-running one on a processing-time trigger."""
     w = writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
-    q = (w.trigger(availableNow=True) if once else w).start()
+    q = (w.trigger(availableNow=True) if once else w.trigger(processingTime=trigger)).start()
     if once:
         q.awaitTermination()
+    return q
+
+
+def stored_events(spark: SparkSession, root: str, stored: T.StructType = PROCESSED_STORED) -> DataFrame:
+    """A processed collection's events (marks left out)."""
+    return batches.read_batches(spark, root, stored).where(~F.col(MARK)).drop(MARK)
 
 
 # --- lenient quake job -----------------------------------------------------
 
-def start_lenient(spark: SparkSession, records: DataFrame, root: str, once: bool = True) -> LenientLayout:
-    """The lenient job: raw, processed and alert collections from the quake
-    topic, then hourly statistics as running updates and as final windows."""
+def start_lenient(spark: SparkSession, records: DataFrame, root: str, once: bool = True) -> Layout:
+    """The lenient job: the raw collection (every record, before any filter),
+    the processed and alert collections, then hourly statistics as running
+    updates and as final windows. Each query has its own checkpoint."""
     use_utc(spark)
-    layout = LenientLayout(root)
-    processing = (records.writeStream.foreachBatch(LenientBatch(layout))
-                  .option("checkpointLocation", layout.checkpoint("processing")))
-    if not once:
-        processing = processing.trigger(processingTime=EVENT_TRIGGER)
-    run(processing, "lenient_processing", once)
+    layout = Layout(root)
+    raw = (topics.decode_quakes(records).drop("kafka_timestamp").writeStream.format("parquet")
+           .option("path", layout.raw).option("checkpointLocation", layout.checkpoint("raw")))
+    first = (lenient_updates(records).writeStream.outputMode("update")
+             .foreachBatch(LenientBatch(layout))
+             .option("checkpointLocation", layout.checkpoint("processing")))
+    run(raw, "lenient_raw", once)
+    run(first, "lenient_processing", once)
     run(consumers.update_windows_writer(spark, layout, f"{root}/hourly_updates"), "hourly_updates", once)
-    run(consumers.final_windows_writer(spark, layout, f"{root}/hourly_final"), "hourly_final", once)
+    run(consumers.final_windows_writer(spark, layout, f"{root}/hourly_final"), "hourly_final", once,
+        METRICS_TRIGGER)
     return layout
 
 
-def _lenient_run(spark: SparkSession, tables_dir: str, job: str) -> LenientLayout:
+def _lenient_run(spark: SparkSession, tables_dir: str, job: str) -> Layout:
     use_utc(spark)
     return start_lenient(spark, table_stream(spark, tables_dir, "quake_messages"), job_dir(spark, job))
 
@@ -76,14 +89,15 @@ def _lenient_run(spark: SparkSession, tables_dir: str, job: str) -> LenientLayou
 def lenient_quake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming quake job; returns its processed collection."""
     layout = _lenient_run(spark, tables_dir, "lenient_quake_stream")
-    return batches.read_batches(spark, layout.processed, schemas.LENIENT_EVENT)
+    return stored_events(spark, layout.processed, LENIENT_STORED)
 
 
 def collection_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read back, with a declared schema, the processed collection that the
     streaming quake job appended."""
     layout = _lenient_run(spark, tables_dir, "collection_round_trip")
-    return collections.read_collection(spark, layout.processed, schemas.LENIENT_EVENT)
+    docs = collections.read_collection(spark, layout.processed, LENIENT_STORED)
+    return docs.where(~F.col(MARK)).select(*schemas.LENIENT_COLUMNS)
 
 
 def hourly_stats_final_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,21 +150,20 @@ def both_topics(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 
 
 def start_strict(spark: SparkSession, records: DataFrame, gazetteer: DataFrame, root: str,
-                 once: bool = True) -> StrictLayout:
+                 once: bool = True) -> tuple[Layout, StreamingQuery]:
     """The strict processing query: both topics into the keyed processed
-    collection, with watermark marks and per-batch counts."""
+    collection (first valid arrival per hazard and id), with marks; each
+    micro-batch's rows read and kept are observed metrics of the query."""
     use_utc(spark)
-    layout = StrictLayout(root)
-    processing = (records.writeStream.foreachBatch(StrictBatch(layout, gazetteer))
-                  .option("checkpointLocation", layout.checkpoint("processing")))
-    if not once:
-        processing = processing.trigger(processingTime=EVENT_TRIGGER)
-    run(processing, "strict_processing", once)
-    return layout
+    layout = Layout(root)
+    writer = (strict_updates(records).writeStream.outputMode("update")
+              .foreachBatch(StrictBatch(layout, gazetteer))
+              .option("checkpointLocation", layout.checkpoint("processing")))
+    return layout, run(writer, "strict_processing", once)
 
 
 def _strict_run(spark: SparkSession, tables_dir: str, job: str,
-                max_files_per_trigger: int | None = None) -> StrictLayout:
+                max_files_per_trigger: int | None = None) -> tuple[Layout, StreamingQuery]:
     use_utc(spark)
     gaz = read_table(spark, tables_dir, "gazetteer")
     return start_strict(spark, both_topics(spark, tables_dir, max_files_per_trigger), gaz, job_dir(spark, job))
@@ -159,30 +172,32 @@ def _strict_run(spark: SparkSession, tables_dir: str, job: str,
 def strict_hazard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strict job with its side outputs (per-minute metrics, rate-limited
     alerts); returns the processed events of both hazards."""
-    layout = _strict_run(spark, tables_dir, "strict_hazard_stream")
+    layout, _ = _strict_run(spark, tables_dir, "strict_hazard_stream")
     rules = read_table(spark, tables_dir, "alert_rules")
-    run(consumers.metrics_writer(spark, layout, f"{layout.root}/metrics"), "hazard_metrics")
+    run(consumers.metrics_writer(spark, layout, f"{layout.root}/metrics"), "hazard_metrics",
+        trigger=METRICS_TRIGGER)
     run(consumers.alerts_writer(spark, layout, rules, f"{layout.root}/alerts"), "hazard_alerts")
-    return batches.read_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
+    return stored_events(spark, layout.processed)
 
 
 def processed_events_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed processed table after merging every micro-batch."""
-    layout = _strict_run(spark, tables_dir, "processed_events_upsert")
-    return batches.read_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
+    layout, _ = _strict_run(spark, tables_dir, "processed_events_upsert")
+    return stored_events(spark, layout.processed)
 
 
 def hazard_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute metrics in append mode; windows close under the slower
     topic's watermark."""
-    layout = _strict_run(spark, tables_dir, "hazard_metrics_stream")
-    run(consumers.metrics_writer(spark, layout, f"{layout.root}/metrics"), "hazard_metrics")
+    layout, _ = _strict_run(spark, tables_dir, "hazard_metrics_stream")
+    run(consumers.metrics_writer(spark, layout, f"{layout.root}/metrics"), "hazard_metrics",
+        trigger=METRICS_TRIGGER)
     return spark.read.parquet(f"{layout.root}/metrics")
 
 
 def hazard_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate-limited alerts with the last alert time per key held in state."""
-    layout = _strict_run(spark, tables_dir, "hazard_alerts_stream")
+    layout, _ = _strict_run(spark, tables_dir, "hazard_alerts_stream")
     rules = read_table(spark, tables_dir, "alert_rules")
     run(consumers.alerts_writer(spark, layout, rules, f"{layout.root}/alerts"), "hazard_alerts")
     return spark.read.parquet(f"{layout.root}/alerts")
@@ -190,14 +205,14 @@ def hazard_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processed_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed events appended as JSON lines, read back with the schema."""
-    layout = _strict_run(spark, tables_dir, "processed_events_json")
+    layout, _ = _strict_run(spark, tables_dir, "processed_events_json")
     run(consumers.json_writer(spark, layout, f"{layout.root}/json"), "events_json")
     return sinks.read_json_lines(spark, f"{layout.root}/json")
 
 
 def event_archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed events archived by year, month, day and type, read back."""
-    layout = _strict_run(spark, tables_dir, "event_archive_by_day")
+    layout, _ = _strict_run(spark, tables_dir, "event_archive_by_day")
     run(consumers.archive_writer(spark, layout, f"{layout.root}/archive"), "events_archive")
     archived = sinks.read_archive(spark, f"{layout.root}/archive")
     return archived.select(*schemas.PROCESSED_COLUMNS, F.col("year").cast("int"),
@@ -206,8 +221,10 @@ def event_archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, kept after validation and written per micro-batch and topic."""
-    layout = _strict_run(spark, tables_dir, "stream_batch_counts")
-    return batches.read_batches(spark, layout.counts, COUNT_SCHEMA)
+    layout, query = _strict_run(spark, tables_dir, "stream_batch_counts")
+    stored = T.StructType(PROCESSED_STORED.fields + [T.StructField(batches.BATCH_COLUMN, T.LongType())])
+    written = spark.read.schema(stored).parquet(layout.processed).where(~F.col(MARK))
+    return batch_counts(query.recentProgress, written)
 
 
 def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,16 +237,17 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     gaz = read_table(spark, tables_dir, "gazetteer")
     rules = read_table(spark, tables_dir, "alert_rules")
     root = job_dir(spark, "restart_from_checkpoint")
+    layout = Layout(root)
     for _ in range(2):
-        layout = start_strict(spark, both_topics(spark, tables_dir), gaz, root)
+        layout, _ = start_strict(spark, both_topics(spark, tables_dir), gaz, root)
         run(consumers.alerts_writer(spark, layout, rules, f"{root}/alerts"), "hazard_alerts")
-    return batches.read_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
+    return stored_events(spark, layout.processed)
 
 
 def routed_sink_write(spark: SparkSession, tables_dir: str, sink_name: str = "Parquet") -> DataFrame:
     """Processed events written to the configured sink; returns what the
     sink holds (for the console, the events themselves)."""
-    layout = _strict_run(spark, tables_dir, "routed_sink_write")
+    layout, _ = _strict_run(spark, tables_dir, "routed_sink_write")
     target = f"{layout.root}/routed"
     kind, writer = consumers.routed_writer(spark, layout, sink_name, target)
     run(writer, f"routed_{kind}")
@@ -239,4 +257,4 @@ def routed_sink_write(spark: SparkSession, tables_dir: str, sink_name: str = "Pa
         return sinks.read_archive(spark, target).select(*schemas.PROCESSED_COLUMNS)
     if kind == "hbase_rest":
         return spark.read.parquet(target)
-    return batches.read_batches(spark, layout.processed, schemas.PROCESSED_EVENT)
+    return stored_events(spark, layout.processed)
