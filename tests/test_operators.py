@@ -328,3 +328,21 @@ def test_late_rows_drop_two_batches_after_new_maximum(spark, scratch_dir):
     kept = jobs.late_event_drop(spark, f"{scratch_dir}/landing", max_files_per_trigger=1)
     got = sorted(r.time[11:16] for r in kept.collect())
     assert got == ["01:00", "02:00", "10:00", "10:01"]
+
+
+@pytest.mark.parametrize("seed,step,cooldown", [(4, 20, 60), (5, 7, 60), (6, 600, 3600), (7, 1, 60)])
+def test_cooldown_dense_keys_and_exact_gaps(spark, seed, step, cooldown):
+    rnd = random.Random(seed)
+    keys = [("earthquake", "Low"), ("fire", "High"), ("fire", "Extreme")]
+    base = ts("2024-01-01 00:00:00")
+    rows, expected = [], []
+    for k in keys:
+        times = sorted({step * rnd.randrange(0, 3000) for _ in range(400)})
+        rows += [(k[0], k[1], 1.0, "C, K", f"{k[1]}{i:05d}", base + dt.timedelta(seconds=t))
+                 for i, t in enumerate(times)]
+        expected += [(k, t) for t in _loop_cooldown(times, cooldown)]
+    df = spark.createDataFrame(rows, "event_type string, severity string, value double, location string, "
+                                     "id string, time timestamp")
+    got = [((r.event_type, r.severity), int((r.time - base).total_seconds()))
+           for r in alerts.cooldown(df, cooldown).collect()]
+    assert sorted(got) == sorted(expected)
