@@ -90,13 +90,15 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hazardlake/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Materialise ``df`` to shared storage and read it back.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and continue
+    from the stored copy.
 
-    Used where a plan would otherwise recompute a long lineage (for example
-    when several outputs are derived from one expensive intermediate); the
-    written copy also survives the loss of any executor.
+    Used where several branches of a plan read one intermediate, which Spark
+    would otherwise recompute per branch. The copy is a reliable checkpoint
+    (not executor-local), so the loss of an executor does not lose it.
     """
-    path = job_dir(spark, job)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
