@@ -100,12 +100,19 @@ def place_cells(gazetteer: DataFrame, grid: Grid) -> DataFrame:
              .agg(F.collect_list("p").alias("candidates")))
 
 
-def _broadcast_if_small(cells: DataFrame, gazetteer: DataFrame, limit: int) -> DataFrame:
-    """Broadcast the cell table only behind a size check of its source."""
-    n_places = gazetteer.count()
-    # Each place lands in a bounded number of cells away from the poles;
-    # 16 copies per place is a generous bound for the broadcast decision.
-    return F.broadcast(cells) if n_places * 16 <= limit else cells
+def cell_copies(gazetteer: DataFrame, grid: Grid) -> int:
+    """Exact number of place copies the cell table holds (one small
+    aggregate over the gazetteer, before any copy is made)."""
+    g = gazetteer.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    rows, cols = grid.cells_of_disk(F.col("latitude"), F.col("longitude"))
+    total = g.agg(F.sum(F.size(rows).cast("long") * F.size(cols).cast("long")).alias("n")).first()["n"]
+    return int(total or 0)
+
+
+def _broadcast_if_small(cells: DataFrame, gazetteer: DataFrame, grid: Grid, limit: int) -> DataFrame:
+    """Broadcast the cell table only when its size is checked to be within
+    ``limit`` place copies; otherwise leave the join to a shuffle on the cell."""
+    return F.broadcast(cells) if cell_copies(gazetteer, grid) <= limit else cells
 
 
 def nearest_place(df: DataFrame, gazetteer: DataFrame, lat_col: str = "latitude",
@@ -118,7 +125,7 @@ def nearest_place(df: DataFrame, gazetteer: DataFrame, lat_col: str = "latitude"
     city and country are then ``Unknown``. Every input row is kept.
     """
     grid = Grid(max_km)
-    cells = _broadcast_if_small(place_cells(gazetteer, grid), gazetteer, broadcast_limit)
+    cells = _broadcast_if_small(place_cells(gazetteer, grid), gazetteer, grid, broadcast_limit)
     lat, lon = F.col(lat_col), F.col(lon_col)
     inside = (lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
               & ~F.isnan(lat) & ~F.isnan(lon))
