@@ -118,6 +118,8 @@ def _cell_array(events: DataFrame, family: str, skip: Sequence[str]) -> Column:
     cells = [F.struct(F.lit(f"{family}:{f.name}").alias("column"),
                       value_text(F.col(f.name), f.dataType).alias("value"))
              for f in events.schema.fields if f.name not in skip]
+    if not cells:
+        return F.array().cast("array<struct<column:string,value:string>>")
     return F.filter(F.array(*cells), lambda c: c["value"].isNotNull())
 
 

@@ -20,12 +20,19 @@ def use_utc(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "hazardlake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False) -> SparkSession:
     """Session with the settings the jobs expect (UTC, AQE, no web UI).
 
     On a cluster ``master`` stays ``None`` so the submitter decides; the
-    shuffle partition count defaults to Spark's own unless given.
+    shuffle partition count defaults to Spark's own unless given (adaptive
+    execution coalesces small shuffle partitions and splits skewed ones at
+    run time). ``rocksdb_state`` keeps streaming state (dedup keys, window
+    aggregates, alert clocks) in RocksDB on executor disk instead of the JVM
+    heap, for state larger than memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +45,8 @@ def build_session(app_name: str = "hazardlake", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return builder.getOrCreate()
 
 

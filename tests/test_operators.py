@@ -346,3 +346,28 @@ def test_cooldown_dense_keys_and_exact_gaps(spark, seed, step, cooldown):
     got = [((r.event_type, r.severity), int((r.time - base).total_seconds()))
            for r in alerts.cooldown(df, cooldown).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_payload_delivery_counts_written_and_failed(spark):
+    df = spark.createDataFrame([(f"r{i}",) for i in range(30)], "id string")
+    payloads = sinks.wide_column_payloads(df, "t", skip=("id",))
+
+    # made-up transport standing in for a REST endpoint: even rows succeed with 200 or 201
+    def fake_post(path, payload):
+        n = int(path.rsplit("r", 1)[1])
+        return (200 if n % 4 == 0 else 201) if n % 2 == 0 else 503
+    got = sinks.deliver_payloads(payloads, fake_post).first()
+    assert (got.written, got.failed) == (15, 15)
+
+
+def test_published_messages_are_keyless_json_with_nulls(spark):
+    from hazardlake.streaming.ingest import message_records
+    df = spark.createDataFrame([("q1", None, 2.5)], "id string, place string, magnitude double")
+    rec = message_records(df, "earthquake-events").first()
+    assert rec.key is None and rec.topic == "earthquake-events"
+    assert json.loads(bytes(rec.value).decode()) == {"id": "q1", "place": None, "magnitude": 2.5}
+
+
+def test_sink_names_route_case_insensitively():
+    assert [sinks.sink_kind(n) for n in ["JSON", "Parquet", "hbase_REST", "console", "kafka", None]] == \
+        ["json", "parquet", "hbase_rest", "console", "console", "console"]
