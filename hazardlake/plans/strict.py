@@ -73,6 +73,13 @@ def process_fires(records: DataFrame, gazetteer: DataFrame,
     return events.align_processed(located)
 
 
+def decode_fire_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fire record with an id, decoded against the strict fire schema,
+    with broker time, partition and offset; repeated messages stay."""
+    (records,) = _tables(spark, tables_dir, "fire_messages")
+    return events.require_id(topics.decode_fires(records))
+
+
 def strict_quakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated, located, graded quakes; first valid arrival per id."""
     records, gaz = _tables(spark, tables_dir, "quake_messages", "gazetteer")

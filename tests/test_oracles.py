@@ -23,6 +23,7 @@ JOBS = {
     "quake_metrics": strict.quake_metrics,
     "fire_metrics": strict.fire_metrics,
     "rejected_event_quarantine": strict.rejected_event_quarantine,
+    "decode_fire_messages": strict.decode_fire_messages,
 }
 
 
