@@ -122,3 +122,20 @@ def routed_writer(spark: SparkSession, layout: Layout, sink_name: str, target: s
                       .option("checkpointLocation", checkpoint))
     return kind, (processed.writeStream.format("console").option("truncate", "false")
                   .option("numRows", "20").option("checkpointLocation", checkpoint))
+
+
+def delivery_writer(spark: SparkSession, layout: Layout, transport: sinks.Transport, counts_path: str,
+                    table: str = "hazard_events") -> DataStreamWriter:
+    """Deliver each processed event's wide-column request through
+    ``transport`` (a 200 or 201 reply counts as written) and store the
+    written and failed counts of every micro-batch once, under its batch
+    folder. Delivery runs on the executors, one call per event."""
+    payloads = sinks.wide_column_payloads(processed_stream(spark, layout), table)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        if batches.is_written(batch.sparkSession, counts_path, batch_id):
+            return
+        counts = sinks.deliver_payloads(batch, transport).withColumn("batch", F.lit(batch_id).cast("long"))
+        batches.write_once(batch.sparkSession, counts, counts_path, batch_id)
+    return (payloads.writeStream.foreachBatch(deliver)
+            .option("checkpointLocation", layout.checkpoint("delivery")))

@@ -113,3 +113,22 @@ def test_routed_sink(spark, data_root, name, expect):
     tables = os.path.join(data_root, "sf0.001")
     out = jobs.routed_sink_write(spark, tables, name)
     assert rows(out) == rows(strict.processed_events(spark, tables))
+
+
+def test_wide_column_delivery_counts_per_batch(spark, data_root):
+    from hazardlake.session import job_dir, read_table as read
+    from hazardlake.streaming import consumers
+
+    tables = os.path.join(data_root, "sf0.001")
+    root = job_dir(spark, "delivery_test")
+    layout, _ = jobs.start_strict(spark, jobs.both_topics(spark, tables), read(spark, tables, "gazetteer"), root)
+
+    # made-up transport standing in for the store's REST endpoint: fire rows fail
+    def fake_post(path, payload):
+        return 201 if "_" not in path.split("/", 1)[1] else 500
+    jobs.run(consumers.delivery_writer(spark, layout, fake_post, f"{root}/deliveries"), "delivery")
+    counts = spark.read.parquet(f"{root}/deliveries").collect()
+    events = strict.processed_events(spark, tables)
+    fires = events.where("type = 'fire'").count()
+    assert sum(r.written for r in counts) == events.count() - fires
+    assert sum(r.failed for r in counts) == fires
