@@ -74,9 +74,12 @@ def _land_in_arrival_order(tables, landing, parts=4):
         folder = os.path.join(landing, f"{name}.parquet")
         os.makedirs(folder)
         step = -(-table.num_rows // parts)
+        start = time.time() - 100
         for i in range(parts):
-            pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part{i}.parquet"))
-    time.sleep(1.1)
+            path = os.path.join(folder, f"part{i}.parquet")
+            pq.write_table(table.slice(i * step, step), path)
+            # the file source takes files in modification order: make it the arrival order
+            os.utime(path, (start + 10 * i, start + 10 * i))
 
 
 def test_streams_over_many_batches_equal_batch_jobs(spark, data_root, scratch_dir):
