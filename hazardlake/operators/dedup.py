@@ -31,20 +31,3 @@ def first_arrival(df: DataFrame, keys: Sequence[str] = ("id",),
     kept = (df.groupBy(*keys)
               .agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_kept")))
     return kept.select(*keys, "_kept.*").select(*df.columns)
-
-
-def is_first_arrival(df: DataFrame, keys: Sequence[str] = ("id",),
-                     order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """``df`` with a boolean ``first_arrival`` column (no rows dropped).
-
-    The first arrival per key is found by the skew-safe aggregation above and
-    joined back on the key plus the arrival order, which is unique per record.
-    """
-    keys = list(keys)
-    order = list(order)
-    firsts = (df.groupBy(*keys)
-                .agg(F.min(F.struct(*order)).alias("_first"))
-                .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order])
-                .withColumn("first_arrival", F.lit(True)))
-    return (df.join(firsts, on=keys + order, how="left")
-              .withColumn("first_arrival", F.coalesce("first_arrival", F.lit(False))))

@@ -25,12 +25,6 @@ def require_id(df: DataFrame) -> DataFrame:
     return df.where(F.col("id").isNotNull())
 
 
-def add_place_parts(df: DataFrame) -> DataFrame:
-    """``city`` and ``country`` split from ``place``."""
-    return df.withColumns({"city": place_city(F.col("place")),
-                           "country": place_country(F.col("place"))})
-
-
 def lenient_enrich(df: DataFrame, processed_time: Column | None = None) -> DataFrame:
     """Processed quake of the lenient profile: place parts, severity and a
     processing stamp, in the processed collection's column order."""

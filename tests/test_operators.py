@@ -371,3 +371,21 @@ def test_published_messages_are_keyless_json_with_nulls(spark):
 def test_sink_names_route_case_insensitively():
     assert [sinks.sink_kind(n) for n in ["JSON", "Parquet", "hbase_REST", "console", "kafka", None]] == \
         ["json", "parquet", "hbase_rest", "console", "console", "console"]
+
+
+def test_batch_sinks_round_trip(spark, scratch_dir):
+    from hazardlake.sources import collections
+    rows = [("e1", ts("2024-03-05 01:02:03.000007"), None, float("nan"), "fire"),
+            ("e2", None, "P, Q", 1.0, "earthquake")]
+    df = spark.createDataFrame(rows, "id string, time timestamp, place string, frp double, type string")
+    sinks.write_json_lines(df, f"{scratch_dir}/json")
+    back = sinks.read_json_lines(spark, f"{scratch_dir}/json", df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    for line in open(next(p for p in __import__("glob").glob(f"{scratch_dir}/json/*.json"))):
+        assert "null" not in line
+    sinks.write_archive(df, f"{scratch_dir}/archive")
+    arch = sinks.read_archive(spark, f"{scratch_dir}/archive")
+    assert {(r.id, r.year, r.month, r.day) for r in arch.collect()} == {("e1", 2024, 3, 5), ("e2", None, None, None)}
+    collections.append_collection(df, f"{scratch_dir}/coll")
+    collections.append_collection(df, f"{scratch_dir}/coll")
+    assert collections.read_collection(spark, f"{scratch_dir}/coll", df.schema).count() == 4
