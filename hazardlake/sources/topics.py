@@ -79,16 +79,32 @@ def _decoded(records: DataFrame, schema: T.StructType, carry: Sequence[str] = ()
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
+        payload_text(F.col("value")).alias("_text"),
         F.explode(F.array(parsed)).alias("m"))
 
 
+def _number(name: str) -> Column:
+    """A numeric payload field; only a JSON number counts.
+
+    The parser reads quoted ``"NaN"`` or ``"Infinity"`` as numbers; a value
+    that is not finite is therefore kept only when the field is not quoted
+    in the payload (bare ``NaN`` tokens stay NaN). Finite quoted numbers are
+    already null.
+    """
+    v = F.col(f"m.{name}")
+    quoted = F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
+    non_finite = F.isnan(v) | (F.abs(v) == float("inf"))
+    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(v).alias(name)
+
+
 def decode_quakes(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Quake records with text fields, numeric magnitude and position, and a
     parsed ``event_time``; broken payloads are kept as all-null rows."""
     d = _decoded(records, schemas.QUAKE_MESSAGE, keep)
     return d.select(
         "partition", "offset",
-        *[F.col(f"m.{f.name}").alias(f.name) for f in schemas.QUAKE_MESSAGE.fields],
+        *[_number(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f"m.{f.name}").alias(f.name)
+          for f in schemas.QUAKE_MESSAGE.fields],
         parse_event_time(F.col("m.time")).alias("event_time"),
         "kafka_timestamp", *keep)
 
@@ -100,7 +116,7 @@ def decode_quakes_strict(records: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return d.select(
         F.col("m.id").alias("id"),
         parse_event_time(F.col("m.time")).alias("time"),
-        *[F.col(f"m.{c}").alias(c) for c in rest],
+        *[_number(c) if c in ("magnitude", "latitude", "longitude") else F.col(f"m.{c}").alias(c) for c in rest],
         "kafka_timestamp", "partition", "offset", *keep)
 
 
@@ -114,7 +130,8 @@ def decode_fires(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return d.select(
         F.col("m.id").alias("id"),
         parse_event_time(F.col("m.time")).alias("time"),
-        *[F.col(f"m.{c}").alias(c) for c in ("frp", "city", "country", "latitude", "longitude")],
+        _number("frp"), F.col("m.city").alias("city"), F.col("m.country").alias("country"),
+        _number("latitude"), _number("longitude"),
         "kafka_timestamp", "partition", "offset", *keep)
 
 

@@ -389,3 +389,17 @@ def test_batch_sinks_round_trip(spark, scratch_dir):
     collections.append_collection(df, f"{scratch_dir}/coll")
     collections.append_collection(df, f"{scratch_dir}/coll")
     assert collections.read_collection(spark, f"{scratch_dir}/coll", df.schema).count() == 4
+
+
+def test_quoted_non_finite_numbers_are_null(spark):
+    recs = envelope(spark, ['{"id": "a", "magnitude": "NaN"}', '{"id": "b", "magnitude": NaN}',
+                            '{"id": "c", "magnitude": "Infinity", "place": "x \\"magnitude\\": \\"y"}',
+                            '{"id": "d", "magnitude": -Infinity}', '{"id": "e", "magnitude": "1.5"}'])
+    got = {r.id: r.magnitude for r in topics.decode_quakes(recs).collect()}
+    assert got["a"] is None and math.isnan(got["b"]) and got["c"] is None
+    assert got["d"] == float("-inf") and got["e"] is None
+    fire = spark.createDataFrame(
+        [(None, b'{"id": "f", "frp": "NaN", "latitude": "NaN"}', "fire-events", 0, 0, ts("2024-03-04 00:00:00"), 0)],
+        schemas.ENVELOPE)
+    r = topics.decode_fires(fire).first()
+    assert r.frp is None and r.latitude is None
