@@ -115,6 +115,50 @@ def _broadcast_if_small(cells: DataFrame, gazetteer: DataFrame, grid: Grid, limi
     return F.broadcast(cells) if cell_copies(gazetteer, grid) <= limit else cells
 
 
+class Locator:
+    """A gazetteer prepared once for many lookups: the cell table is built,
+    its size checked for broadcasting, and kept cached, so repeated lookups
+    (for example one per streaming micro-batch) reuse it."""
+
+    def __init__(self, gazetteer: DataFrame, max_km: float = DEFAULT_MAX_KM,
+                 broadcast_limit: int = BROADCAST_LIMIT, keep: bool = False):
+        self.grid = Grid(max_km)
+        self.max_km = max_km
+        cells = place_cells(gazetteer, self.grid)
+        if keep:
+            cells = cells.cache()
+        self.cells = _broadcast_if_small(cells, gazetteer, self.grid, broadcast_limit)
+
+    def locate(self, df: DataFrame, lat_col: str = "latitude", lon_col: str = "longitude",
+               prefix: str = "geo_") -> DataFrame:
+        """``df`` with the nearest place's id, distance, city and country."""
+        grid, cells, max_km = self.grid, self.cells, self.max_km
+        lat, lon = F.col(lat_col), F.col(lon_col)
+        inside = (lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+                  & ~F.isnan(lat) & ~F.isnan(lon))
+        r, c = grid.cell_of(lat, lon)
+        keyed = df.withColumns({
+            "_cell_row": F.when(inside, r),
+            "_cell_col": F.when(inside, c),
+        })
+        joined = keyed.join(cells, (keyed["_cell_row"] == cells["cell_row"])
+                            & (keyed["_cell_col"] == cells["cell_col"]), "left")
+        scored = F.transform(
+            F.col("candidates"),
+            lambda p: F.struct(haversine_km(lat, lon, p["lat"], p["lon"], grid.radius_km).alias("d"),
+                               p["place_id"].alias("place_id"), p["city"].alias("city"),
+                               p["country"].alias("country")))
+        best = F.array_min(F.filter(scored, lambda s: s["d"] <= F.lit(max_km)))
+        out = joined.withColumn("_best", best)
+        return (out.withColumns({
+                    f"{prefix}place_id": F.col("_best.place_id"),
+                    f"{prefix}distance_km": F.col("_best.d"),
+                    f"{prefix}city": F.coalesce(F.col("_best.city"), F.lit(UNKNOWN)),
+                    f"{prefix}country": F.coalesce(F.col("_best.country"), F.lit(UNKNOWN)),
+                })
+                .drop("_best", "candidates", "cell_row", "cell_col", "_cell_row", "_cell_col"))
+
+
 def nearest_place(df: DataFrame, gazetteer: DataFrame, lat_col: str = "latitude",
                   lon_col: str = "longitude", max_km: float = DEFAULT_MAX_KM,
                   prefix: str = "geo_", broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
@@ -124,29 +168,4 @@ def nearest_place(df: DataFrame, gazetteer: DataFrame, lat_col: str = "latitude"
     Positions that are null or outside [-90, 90] x [-180, 180] get no place;
     city and country are then ``Unknown``. Every input row is kept.
     """
-    grid = Grid(max_km)
-    cells = _broadcast_if_small(place_cells(gazetteer, grid), gazetteer, grid, broadcast_limit)
-    lat, lon = F.col(lat_col), F.col(lon_col)
-    inside = (lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-              & ~F.isnan(lat) & ~F.isnan(lon))
-    r, c = grid.cell_of(lat, lon)
-    keyed = df.withColumns({
-        "_cell_row": F.when(inside, r),
-        "_cell_col": F.when(inside, c),
-    })
-    joined = keyed.join(cells, (keyed["_cell_row"] == cells["cell_row"])
-                        & (keyed["_cell_col"] == cells["cell_col"]), "left")
-    scored = F.transform(
-        F.col("candidates"),
-        lambda p: F.struct(haversine_km(lat, lon, p["lat"], p["lon"], grid.radius_km).alias("d"),
-                           p["place_id"].alias("place_id"), p["city"].alias("city"),
-                           p["country"].alias("country")))
-    best = F.array_min(F.filter(scored, lambda s: s["d"] <= F.lit(max_km)))
-    out = joined.withColumn("_best", best)
-    return (out.withColumns({
-                f"{prefix}place_id": F.col("_best.place_id"),
-                f"{prefix}distance_km": F.col("_best.d"),
-                f"{prefix}city": F.coalesce(F.col("_best.city"), F.lit(UNKNOWN)),
-                f"{prefix}country": F.coalesce(F.col("_best.country"), F.lit(UNKNOWN)),
-            })
-            .drop("_best", "candidates", "cell_row", "cell_col", "_cell_row", "_cell_col"))
+    return Locator(gazetteer, max_km, broadcast_limit).locate(df, lat_col, lon_col, prefix)

@@ -45,7 +45,8 @@ def valid_fires(records: DataFrame) -> DataFrame:
 
 def process_quakes(records: DataFrame, gazetteer: DataFrame,
                    processed_time: Column | None = None,
-                   max_km: float = geocode.DEFAULT_MAX_KM) -> DataFrame:
+                   max_km: float = geocode.DEFAULT_MAX_KM,
+                   locator: geocode.Locator | None = None) -> DataFrame:
     """Quake records -> validated, first valid arrival, graded, located."""
     firsts = dedup.first_arrival(valid_quakes(records))
     graded = firsts.withColumns({
@@ -55,13 +56,15 @@ def process_quakes(records: DataFrame, gazetteer: DataFrame,
         "country": place_country(F.col("place")),
         "severity": grading.severity(F.col("magnitude"), grading.QUAKE_BANDS),
     })
-    located = events.fill_location(geocode.nearest_place(graded, gazetteer, max_km=max_km))
+    locator = locator or geocode.Locator(gazetteer, max_km)
+    located = events.fill_location(locator.locate(graded))
     return events.align_processed(located)
 
 
 def process_fires(records: DataFrame, gazetteer: DataFrame,
                   processed_time: Column | None = None,
-                  max_km: float = geocode.DEFAULT_MAX_KM) -> DataFrame:
+                  max_km: float = geocode.DEFAULT_MAX_KM,
+                  locator: geocode.Locator | None = None) -> DataFrame:
     """Fire records -> validated, first valid arrival, graded, located."""
     firsts = dedup.first_arrival(valid_fires(records))
     graded = firsts.withColumns({
@@ -69,7 +72,8 @@ def process_fires(records: DataFrame, gazetteer: DataFrame,
         "processed_time": processed_time if processed_time is not None else F.current_timestamp(),
         "severity": grading.severity(F.col("frp"), grading.FIRE_BANDS),
     })
-    located = events.fill_location(geocode.nearest_place(graded, gazetteer, max_km=max_km))
+    locator = locator or geocode.Locator(gazetteer, max_km)
+    located = events.fill_location(locator.locate(graded))
     return events.align_processed(located)
 
 
@@ -95,7 +99,9 @@ def strict_fires(spark: SparkSession, tables_dir: str) -> DataFrame:
 def processed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed events of both hazards in one schema, keyed by (type, id)."""
     quakes, fires, gaz = _tables(spark, tables_dir, "quake_messages", "fire_messages", "gazetteer")
-    return process_quakes(quakes, gaz).unionByName(process_fires(fires, gaz))
+    locator = geocode.Locator(gaz)
+    return (process_quakes(quakes, gaz, locator=locator)
+            .unionByName(process_fires(fires, gaz, locator=locator)))
 
 
 def severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,8 +125,9 @@ def fire_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hazard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute metrics of both hazards, matched by column name."""
     quakes, fires, gaz = _tables(spark, tables_dir, "quake_messages", "fire_messages", "gazetteer")
-    q = metrics.severity_metrics(process_quakes(quakes, gaz), events.EARTHQUAKE)
-    f = metrics.severity_metrics(process_fires(fires, gaz), events.FIRE)
+    locator = geocode.Locator(gaz)
+    q = metrics.severity_metrics(process_quakes(quakes, gaz, locator=locator), events.EARTHQUAKE)
+    f = metrics.severity_metrics(process_fires(fires, gaz, locator=locator), events.FIRE)
     return q.unionByName(f).select(*HAZARD_METRIC_COLUMNS)
 
 

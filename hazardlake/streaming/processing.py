@@ -170,8 +170,7 @@ def strict_updates(records: DataFrame, quake_topic: str = topics.QUAKE_TOPIC,
     return first_arrivals(cands, STRICT_KEYS, "time", valid_col=VALID)
 
 
-def grade_and_locate(firsts: DataFrame, gazetteer: DataFrame,
-                     max_km: float = geocode.DEFAULT_MAX_KM) -> DataFrame:
+def grade_and_locate(firsts: DataFrame, locator: geocode.Locator) -> DataFrame:
     """First valid arrivals of both hazards -> processed events: severity by
     hazard, city and country (quakes from the place text), missing or
     ``Unknown`` names filled from the gazetteer."""
@@ -183,7 +182,7 @@ def grade_and_locate(firsts: DataFrame, gazetteer: DataFrame,
         "severity": F.when(is_quake, grading.severity(F.col("magnitude"), grading.QUAKE_BANDS))
                      .otherwise(grading.severity(F.col("frp"), grading.FIRE_BANDS)),
     })
-    located = events.fill_location(geocode.nearest_place(graded, gazetteer, max_km=max_km))
+    located = events.fill_location(locator.locate(graded))
     return events.align_processed(located)
 
 
@@ -191,13 +190,13 @@ class StrictBatch:
     """``foreachBatch`` body: grade and locate the (type, id) keys first
     validly seen in this batch and write them with the batch's marks."""
 
-    def __init__(self, layout: Layout, gazetteer: DataFrame):
+    def __init__(self, layout: Layout, gazetteer: DataFrame, max_km: float = geocode.DEFAULT_MAX_KM):
         self.layout = layout
-        self.gazetteer = gazetteer
+        self.locator = geocode.Locator(gazetteer, max_km, keep=True)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        new = grade_and_locate(newly_seen(updates, STRICT_KEYS), self.gazetteer).withColumn(MARK, F.lit(False))
+        new = grade_and_locate(newly_seen(updates, STRICT_KEYS), self.locator).withColumn(MARK, F.lit(False))
         marks = mark_rows(updates, PROCESSED_STORED, "time", F.col("type"))
         batches.write_once(spark, new.unionByName(marks), self.layout.processed, batch_id)
 
