@@ -132,3 +132,42 @@ def test_wide_column_delivery_counts_per_batch(spark, data_root):
     fires = events.where("type = 'fire'").count()
     assert sum(r.written for r in counts) == events.count() - fires
     assert sum(r.failed for r in counts) == fires
+
+
+def test_sinks_restart_without_repeating(spark, data_root):
+    from hazardlake.session import job_dir, read_table as read
+    from hazardlake.streaming import consumers
+
+    tables = os.path.join(data_root, "sf0.001")
+    root = job_dir(spark, "restart_sinks")
+    gaz = read(spark, tables, "gazetteer")
+    for _ in range(2):
+        layout, _ = jobs.start_strict(spark, jobs.both_topics(spark, tables), gaz, root)
+        jobs.run(consumers.json_writer(spark, layout, f"{root}/json"), "json")
+        jobs.run(consumers.archive_writer(spark, layout, f"{root}/archive"), "archive")
+    n = strict.processed_events(spark, tables).count()
+    assert spark.read.text(f"{root}/json").count() == n
+    assert spark.read.parquet(f"{root}/archive").count() == n
+
+
+def test_retried_micro_batch_changes_no_collection(spark, data_root):
+    from hazardlake.session import job_dir, read_table as read
+    from hazardlake.streaming import processing
+
+    tables = os.path.join(data_root, "sf0.001")
+    layout = processing.Layout(job_dir(spark, "retry"))
+    updates = processing.lenient_updates(read(spark, tables, "quake_messages"))
+    body = processing.LenientBatch(layout)
+    # the same micro-batch handed over twice, as Spark does when it replays a batch
+    body(updates, 0)
+    counts = (spark.read.parquet(layout.processed).count(), spark.read.parquet(layout.alerts).count())
+    body(updates, 0)
+    assert (spark.read.parquet(layout.processed).count(), spark.read.parquet(layout.alerts).count()) == counts
+    stored = jobs.stored_events(spark, layout.processed, jobs.LENIENT_STORED)
+    assert rows(stored) == rows(lenient.lenient_quakes(spark, tables))
+
+
+def test_update_mode_rows_match_batch_windows(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    updates = jobs.hourly_stats_update_stream(spark, tables).drop("update_batch")
+    assert rows(updates) == rows(lenient.hourly_place_stats(spark, tables))
