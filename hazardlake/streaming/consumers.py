@@ -79,10 +79,29 @@ def hazard_minute_metrics(spark: SparkSession, layout: Layout,
 
 
 def metrics_writer(spark: SparkSession, layout: Layout, path: str) -> DataStreamWriter:
+    """Final per-minute metrics, each window once when the watermark closes it."""
     return (hazard_minute_metrics(spark, layout).writeStream.outputMode("append").format("parquet")
             .option("path", path).option("checkpointLocation", layout.checkpoint("metrics")))
 
 
+def running_metrics_writer(spark: SparkSession, layout: Layout, path: str) -> DataStreamWriter:
+    """Running per-minute metrics (update mode): every window touched by a
+    micro-batch, with its values so far, stored once per batch; the latest
+    row of each window holds its current values, closed or not."""
+    def write(updates: DataFrame, batch_id: int) -> None:
+        batches.write_once(updates.sparkSession, updates, path, batch_id)
+    return (hazard_minute_metrics(spark, layout).writeStream.outputMode("update")
+            .foreachBatch(write).option("checkpointLocation", layout.checkpoint("metrics_running")))
+
+
+def latest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest update of every window key from a batch-folder update log."""
+    rest = [c for c in updates.columns if c not in keys + [batches.BATCH_COLUMN]]
+    return (updates.groupBy(*keys)
+                   .agg(F.max_by(F.struct(*rest), F.col(batches.BATCH_COLUMN)).alias("_v"))
+                   .select(*keys, "_v.*"))
+
+
 def alerts_writer(spark: SparkSession, layout: Layout, rules: DataFrame, path: str,
                   cooldown_seconds: float = 60.0) -> DataStreamWriter:
     """Threshold alerts of the processed events, rate limited with

@@ -170,12 +170,16 @@ def _strict_run(spark: SparkSession, tables_dir: str, job: str,
 
 
 def strict_hazard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The strict job with its side outputs (per-minute metrics, rate-limited
-    alerts); returns the processed events of both hazards."""
+    """The strict job with its side outputs (per-minute metrics, final and
+    running, and rate-limited alerts); returns the processed events of both
+    hazards. The side outputs are under the run's folder: ``metrics``,
+    ``metrics_running`` and ``alerts``."""
     layout, _ = _strict_run(spark, tables_dir, "strict_hazard_stream")
     rules = read_table(spark, tables_dir, "alert_rules")
     run(consumers.metrics_writer(spark, layout, f"{layout.root}/metrics"), "hazard_metrics",
         trigger=METRICS_TRIGGER)
+    run(consumers.running_metrics_writer(spark, layout, f"{layout.root}/metrics_running"), "running_metrics",
+        trigger=METRICS_TRIGGER)
     run(consumers.alerts_writer(spark, layout, rules, f"{layout.root}/alerts"), "hazard_alerts")
     return stored_events(spark, layout.processed)
 

@@ -171,3 +171,16 @@ def test_update_mode_rows_match_batch_windows(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     updates = jobs.hourly_stats_update_stream(spark, tables).drop("update_batch")
     assert rows(updates) == rows(lenient.hourly_place_stats(spark, tables))
+
+
+def test_strict_stream_side_outputs(spark, data_root):
+    from hazardlake.session import job_dir, read_table as read
+    from hazardlake.streaming import consumers
+
+    tables = os.path.join(data_root, "sf0.001")
+    root = job_dir(spark, "side_outputs")
+    layout, _ = jobs.start_strict(spark, jobs.both_topics(spark, tables), read(spark, tables, "gazetteer"), root)
+    jobs.run(consumers.running_metrics_writer(spark, layout, f"{root}/running"), "running")
+    running = consumers.latest_values(spark.read.parquet(f"{root}/running"),
+                                      ["window_start", "window_end", "event_type", "severity"])
+    assert rows(running.select(*strict.HAZARD_METRIC_COLUMNS)) == rows(strict.hazard_metrics(spark, tables))
