@@ -64,3 +64,11 @@ def location_lookup_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls, gaz = _tables(spark, tables_dir, "quake_snapshots", "gazetteer")
     register_location_lookup(spark, feeds.feature_positions(polls), gaz)
     return spark.sql(f"SELECT latitude, longitude, city, country FROM {LOOKUP_VIEW}")
+
+
+# Jobs of this module that take (spark, tables_dir), for the command line.
+JOBS = (
+    "quake_feed_ingest",
+    "feed_quake_catalog",
+    "location_lookup_view",
+)

@@ -108,3 +108,13 @@ def reverse_geocode_fires(spark: SparkSession, tables_dir: str,
                           F.col("geo_place_id").alias("place_id"),
                           F.col("geo_distance_km").alias("distance_km"),
                           F.col("geo_city").alias("city"), F.col("geo_country").alias("country"))
+
+
+# Jobs of this module that take (spark, tables_dir), for the command line.
+JOBS = (
+    "recent_fire_detections",
+    "fire_csv_ingest",
+    "fire_rows_backfill",
+    "ingest_counts",
+    "reverse_geocode_fires",
+)

@@ -87,3 +87,16 @@ def placeholder_quake_coords(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(reported, F.col("latitude")).otherwise(lat).alias("latitude"),
         F.when(reported, F.col("longitude")).otherwise(lon).alias("longitude"),
         (~reported).alias("coords_synthetic"))
+
+
+# Jobs of this module that take (spark, tables_dir), for the command line.
+JOBS = (
+    "raw_topic_dump",
+    "decode_quake_messages",
+    "dedup_quake_messages",
+    "lenient_quakes",
+    "magnitude_alerts",
+    "hourly_place_stats",
+    "approx_hourly_distinct_quakes",
+    "placeholder_quake_coords",
+)

@@ -29,3 +29,11 @@ def wide_column_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide_column_payloads(spark: SparkSession, tables_dir: str, table: str = DEFAULT_TABLE) -> DataFrame:
     """The REST request (path and base64 JSON body) of every event."""
     return sinks.wide_column_payloads(processed_events(spark, tables_dir), table)
+
+
+# Jobs of this module that take (spark, tables_dir), for the command line.
+JOBS = (
+    "sparse_event_documents",
+    "wide_column_cells",
+    "wide_column_payloads",
+)

@@ -191,3 +191,21 @@ def topic_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message quality summary of both hazard topics."""
     quakes, fires = _tables(spark, tables_dir, "quake_messages", "fire_messages")
     return topic_quality(quakes.unionByName(fires))
+
+
+# Jobs of this module that take (spark, tables_dir), for the command line.
+JOBS = (
+    "decode_fire_messages",
+    "strict_quakes",
+    "strict_fires",
+    "processed_events",
+    "severity_counts",
+    "quake_metrics",
+    "fire_metrics",
+    "hazard_metrics",
+    "threshold_alerts",
+    "hazard_alerts",
+    "hazard_alerts_hourly",
+    "rejected_event_quarantine",
+    "topic_quality_counts",
+)

@@ -262,3 +262,23 @@ def routed_sink_write(spark: SparkSession, tables_dir: str, sink_name: str = "Pa
     if kind == "hbase_rest":
         return spark.read.parquet(target)
     return stored_events(spark, layout.processed)
+
+
+# Jobs of this module that take (spark, tables_dir), for the command line.
+JOBS = (
+    "lenient_quake_stream",
+    "collection_round_trip",
+    "hourly_stats_final_stream",
+    "hourly_stats_update_stream",
+    "late_event_drop",
+    "unbounded_dedup_stream",
+    "strict_hazard_stream",
+    "processed_events_upsert",
+    "hazard_metrics_stream",
+    "hazard_alerts_stream",
+    "processed_events_json",
+    "event_archive_by_day",
+    "stream_batch_counts",
+    "restart_from_checkpoint",
+    "routed_sink_write",
+)
