@@ -403,3 +403,44 @@ def test_quoted_non_finite_numbers_are_null(spark):
         schemas.ENVELOPE)
     r = topics.decode_fires(fire).first()
     assert r.frp is None and r.latitude is None
+
+
+def test_geocoder_shuffle_fallback_equals_broadcast(spark, data_root):
+    import os
+
+    from hazardlake.plans import fires as fire_jobs
+    from hazardlake.session import read_table
+    tables = os.path.join(data_root, "sf0.001")
+    gaz = read_table(spark, tables, "gazetteer")
+    pts = fire_jobs.detection_positions(read_table(spark, tables, "fire_rows"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = geocode.nearest_place(pts, gaz, broadcast_limit=0)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        a = sorted(map(tuple, shuffled.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    b = sorted(map(tuple, geocode.nearest_place(pts, gaz).collect()), key=repr)
+    assert a == b
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # made-up arrivals: one id re-sent 3000 times among 6000 other ids
+    base = ts("2024-03-04 00:00:00")
+    rows = [("hot", float(i), base + dt.timedelta(seconds=9000 - i), i % 4, i) for i in range(3000)]
+    rows += [(f"id{i}", 1.0, base + dt.timedelta(seconds=i), i % 4, 10000 + i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id string, magnitude double, kafka_timestamp timestamp, partition int, offset long")
+    got = {r.id: r.magnitude for r in dedup.first_arrival(df.repartition(8)).collect()}
+    assert len(got) == 6001 and got["hot"] == 2999.0
+    # one alert key holding a third of the candidates, dense in time
+    hot = [("fire", "Low", 1.0, "C, K", f"h{i:05d}", base + dt.timedelta(seconds=i)) for i in range(3000)]
+    cold = [(k, "High", 1.0, "C, K", f"{k}{i:05d}", base + dt.timedelta(seconds=7 * i))
+            for k in ("earthquake", "fire") for i in range(3000)]
+    alerts_df = spark.createDataFrame(hot + cold, "event_type string, severity string, value double, location string, "
+                                                  "id string, time timestamp")
+    out = alerts.cooldown(alerts_df.repartition(8), 60).collect()
+    by_key = {}
+    for r in out:
+        by_key.setdefault((r.event_type, r.severity), []).append(int((r.time - base).total_seconds()))
+    assert sorted(by_key[("fire", "Low")]) == _loop_cooldown(list(range(3000)), 60)
+    assert sorted(by_key[("fire", "High")]) == _loop_cooldown([7 * i for i in range(3000)], 60)
