@@ -72,8 +72,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large multi-file input already has more splits than cores and is
     returned unchanged: no extra shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A session without RDD access (Spark Connect) keeps the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def shared_dir(spark: SparkSession) -> str:
