@@ -27,6 +27,9 @@ from hazardlake.streaming import batches, consumers
 from hazardlake.streaming.processing import (LENIENT_STORED, MARK, PROCESSED_STORED, Layout, LenientBatch,
                                              StrictBatch, batch_counts, lenient_updates, strict_updates)
 
+# The raw collection: every decoded record, broken ones included.
+RAW_COLUMNS = ["partition", "offset", "id", "time", "magnitude", "place", "url", "type", "status",
+               "magType", "event_time"]
 EVENT_TRIGGER = "5 seconds"
 METRICS_TRIGGER = "60 seconds"
 
@@ -68,7 +71,7 @@ def start_lenient(spark: SparkSession, records: DataFrame, root: str, once: bool
     updates and as final windows. Each query has its own checkpoint."""
     use_utc(spark)
     layout = Layout(root)
-    raw = (topics.decode_quakes(records).drop("kafka_timestamp").writeStream.format("parquet")
+    raw = (topics.decode_quakes(records).select(*RAW_COLUMNS).writeStream.format("parquet")
            .option("path", layout.raw).option("checkpointLocation", layout.checkpoint("raw")))
     first = (lenient_updates(records).writeStream.outputMode("update")
              .foreachBatch(LenientBatch(layout))

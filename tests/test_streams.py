@@ -184,3 +184,14 @@ def test_strict_stream_side_outputs(spark, data_root):
     running = consumers.latest_values(spark.read.parquet(f"{root}/running"),
                                       ["window_start", "window_end", "event_type", "severity"])
     assert rows(running.select(*strict.HAZARD_METRIC_COLUMNS)) == rows(strict.hazard_metrics(spark, tables))
+
+
+def test_raw_collection_holds_every_decoded_record(spark, data_root):
+    from hazardlake.session import job_dir
+
+    tables = os.path.join(data_root, "odd")
+    layout = jobs.start_lenient(spark, jobs.table_stream(spark, tables, "quake_messages"), job_dir(spark, "raw"))
+    raw = spark.read.parquet(layout.raw)
+    assert rows(raw) == rows(lenient.decode_quake_messages(spark, tables))
+    alerts = spark.read.parquet(layout.alerts).drop("batch_id")
+    assert rows(alerts) == rows(lenient.magnitude_alerts(spark, tables))
