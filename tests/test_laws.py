@@ -99,3 +99,30 @@ def test_streams_over_many_batches_equal_batch_jobs(spark, data_root, scratch_di
                                         job_dir(spark, "many_batches_lenient"))
     assert rows(jobs.stored_events(spark, lenient_layout.processed, jobs.LENIENT_STORED)) == \
         rows(lenient.lenient_quakes(spark, tables))
+
+
+def test_restart_resumes_offsets_dedup_and_alert_state(spark, data_root, scratch_dir):
+    from hazardlake.streaming import consumers
+
+    tables = os.path.join(data_root, "sf0.001")
+    landing = os.path.join(scratch_dir, "landing")
+    gaz = read_table(spark, tables, "gazetteer")
+    rules = read_table(spark, tables, "alert_rules")
+    root = job_dir(spark, "restart_halves")
+    halves = {}
+    for name in ("quake_messages", "fire_messages"):
+        table = pq.read_table(os.path.join(tables, f"{name}.parquet")).sort_by("timestamp")
+        half = table.num_rows // 2
+        halves[name] = (table.slice(0, half), table.slice(half))
+        os.makedirs(os.path.join(landing, f"{name}.parquet"))
+    start = time.time() - 100
+    for part in (0, 1):
+        for name, (first, second) in halves.items():
+            path = os.path.join(landing, f"{name}.parquet", f"half{part}.parquet")
+            pq.write_table((first, second)[part], path)
+            os.utime(path, (start + 10 * part, start + 10 * part))
+        # each start resumes from the checkpoints the previous one left
+        layout, _ = jobs.start_strict(spark, jobs.both_topics(spark, landing), gaz, root)
+        jobs.run(consumers.alerts_writer(spark, layout, rules, f"{root}/alerts"), "alerts")
+    assert rows(jobs.stored_events(spark, layout.processed)) == rows(strict.processed_events(spark, tables))
+    assert rows(spark.read.parquet(f"{root}/alerts")) == rows(strict.hazard_alerts(spark, tables))
