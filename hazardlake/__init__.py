@@ -18,6 +18,9 @@ Packages:
 * ``plans``     - the batch jobs, one function per job, each taking
                   ``(spark, tables_dir)``.
 * ``streaming`` - the Structured Streaming jobs and their stateful steps.
+
+``python -m hazardlake --list`` lists the jobs; ``python -m hazardlake <job>
+<tables_dir> <output>`` runs one.
 """
 
 __version__ = "0.1.0"

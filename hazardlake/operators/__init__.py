@@ -1,0 +1 @@
+"""DataFrame operators shared by the batch and streaming jobs."""

@@ -1,0 +1 @@
+"""Batch jobs, one function of (spark, tables_dir) per job, with SQL stating several of them."""

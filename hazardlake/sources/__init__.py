@@ -1,0 +1 @@
+"""Readers of topic records, landed feed files and stored collections."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: processing queries, consumers, stateful steps and feed ingest."""
