@@ -444,3 +444,19 @@ def test_hot_key_holding_a_third_of_rows(spark):
         by_key.setdefault((r.event_type, r.severity), []).append(int((r.time - base).total_seconds()))
     assert sorted(by_key[("fire", "Low")]) == _loop_cooldown(list(range(3000)), 60)
     assert sorted(by_key[("fire", "High")]) == _loop_cooldown([7 * i for i in range(3000)], 60)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_first_arrival_ignores_input_order_and_partitioning(spark, seed):
+    rnd = random.Random(seed)
+    base = ts("2024-03-04 00:00:00")
+    rows = [(f"id{rnd.randrange(50)}", rnd.random(), base + dt.timedelta(seconds=rnd.randrange(100)),
+             rnd.randrange(3), i) for i in range(600)]
+    schema = "id string, magnitude double, kafka_timestamp timestamp, partition int, offset long"
+    expected = {}
+    for r in sorted(rows, key=lambda r: (r[2], r[3], r[4])):
+        expected.setdefault(r[0], r[1])
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    df = spark.createDataFrame(shuffled, schema).repartition(rnd.randrange(1, 9))
+    assert {r.id: r.magnitude for r in dedup.first_arrival(df).collect()} == expected
