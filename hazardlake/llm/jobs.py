@@ -1,20 +1,30 @@
-"""The text operators applied to stored tables, one function of (spark, tables_dir) per job."""
+"""The text operators applied to stored tables, one function of (spark, tables_dir) per job.
+
+Vocabulary files are looked up in the folder that TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.llm import exact_dedup, languages, near_dedup
+from hazardlake.llm import decontaminate, exact_dedup, languages, near_dedup, pieces, token_files
 from hazardlake.llm.tables import outside_fold, read
 
 
-def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted language of every document; learned from two of three folds of the labelled ones."""
-    docs = read(spark, tables_dir, "documents")
-    learn = outside_fold(docs["doc_id"], 3, 1)
-    dictionaries = languages.learn_dictionaries(docs.where(learn))
-    found = languages.identify(docs.select("doc_id", "text"), dictionaries)
-    return found.select("doc_id", (~outside_fold(found["doc_id"], 3, 1)).alias("held_out"), "lang_pred", "score", "margin", "accepted")
+def vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, one row per document and item."""
+    return decontaminate.contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded, written to binary token files and read back."""
+    return token_files.stored_tokens(read(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), end_id=2)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,6 +32,20 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_copies(read(spark, tables_dir, "documents"))
 
 
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's sentence-piece ids and of the text decoded from them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return pieces.encode_documents(docs, vocabulary("piece_bpe_32k.model"), ids=False, digests=True).drop("text")
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return near_dedup.near_duplicates(read(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; learned from two of three folds of the labelled ones."""
+    docs = read(spark, tables_dir, "documents")
+    dictionaries = languages.learn_dictionaries(docs.where(outside_fold(docs["doc_id"], 3, 1)))
+    found = languages.identify(docs.select("doc_id", "text"), dictionaries)
+    return found.select("doc_id", (~outside_fold(found["doc_id"], 3, 1)).alias("held_out"), "lang_pred", "score", "margin", "accepted")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.llm.components import components
 from hazardlake.llm.tables import keep
-from hazardlake.llm.textbytes import Words, flat, mix, shingles
+from hazardlake.llm.textbytes import Words, flat, mix, shingles, slices
 
 SKETCH = 32
 SHORT = 64
@@ -53,7 +53,7 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFra
     """doc_id, n_shingles, two sums that stand for the whole set, and the sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Words()
-        for batch in batches:
+        for batch in slices(batches, 1):
             hashes, _, _, first = finder.of(*flat(batch.column(1)))
             sizes, sums, others, sketches = [], [], [], []
             for low, high in zip(first[:-1], first[1:]):
@@ -174,7 +174,7 @@ def confirmed_links(docs: DataFrame, doc_id: str, text: str, words: int, percent
                     a, b = zip(*found)
                     yield pa.RecordBatch.from_pydict({"a": pa.array([nodes[k] for k in a], pa.int64()), "b": pa.array([nodes[k] for k in b], pa.int64())})
 
-        for batch in batches:
+        for batch in slices(batches, "text"):
             hashes, _, _, first = finder.of(*flat(batch.column("text")))
             columns = [batch.column(c).to_pylist() for c in ("root", "low", "high", "node", "own")]
             for k, (root, low, high, node, own) in enumerate(zip(*columns)):

@@ -6,6 +6,8 @@ in slices cut between words, so scratch memory stays at a few dozen MB.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,18 @@ def flat(column) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: str | int, size: int = 4 * SLICE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text, or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit value of each 64-bit value (the splitmix64 finaliser)."""
     x = x.astype(np.uint64, copy=True)
