@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.llm import decontaminate, exact_dedup, languages, near_dedup, pieces, token_files
+from hazardlake.llm import decontaminate, exact_dedup, languages, near_dedup, pieces, quality, token_files, toxicity, url_rules
 from hazardlake.llm.tables import outside_fold, read
 
 
@@ -49,3 +49,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionaries = languages.learn_dictionaries(docs.where(outside_fold(docs["doc_id"], 3, 1)))
     found = languages.identify(docs.select("doc_id", "text"), dictionaries)
     return found.select("doc_id", (~outside_fold(found["doc_id"], 3, 1)).alias("held_out"), "lang_pred", "score", "margin", "accepted")
+
+
+def predicted(scores: DataFrame, folds: int, held_out: int, threshold: float) -> DataFrame:
+    """Scores with the fold that was not learned from, and the decision."""
+    return scores.select("doc_id", (~outside_fold(scores["doc_id"], folds, held_out)).alias("held_out"), "score",
+                         (scores["score"] >= threshold).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; learned from four of five folds of the labels."""
+    labels = read(spark, tables_dir, "labels")
+    return predicted(toxicity.toxicity_scores(read(spark, tables_dir, "documents"), labels.where(outside_fold(labels["doc_id"], 5, 0))), 5, 0, 0.5)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; learned from three of four folds of the labels."""
+    labels = read(spark, tables_dir, "labels")
+    return predicted(quality.quality_scores(read(spark, tables_dir, "documents"), labels.where(outside_fold(labels["doc_id"], 4, 2))), 4, 2, 0.7)
+
+
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's URL against a small set of host and path rules."""
+    return url_rules.judge(read(spark, tables_dir, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, action string"))
