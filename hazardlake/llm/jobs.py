@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.llm import decontaminate, exact_dedup, languages, near_dedup, pieces, quality, token_files, toxicity, url_rules
+from hazardlake.llm import decontaminate, exact_dedup, languages, near_dedup, pieces, quality, repeated_passages, token_files, toxicity, url_rules
 from hazardlake.llm.tables import outside_fold, read
 
 
@@ -75,3 +75,8 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's URL against a small set of host and path rules."""
     return url_rules.judge(read(spark, tables_dir, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, action string"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere too."""
+    return repeated_passages.repeated_passages(read(spark, tables_dir, "documents"))
