@@ -18,10 +18,13 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from hazardlake.llm.textbytes import slices
+
 SPACE = "▁"  # what a space is in the vocabulary
 SPACED_WORD = re.compile(" +[^ ]*")
 
@@ -126,14 +129,12 @@ class PieceEncoder:
         """The text of ``ids``, without the space put before every text."""
         return self.decode_bytes(ids).removeprefix(b" ").decode(errors="replace")
 
-    def digest(self, text: str) -> tuple[int, str, str]:
-        """(number of ids, sha256 of the joined ids, sha256 of the decoded text)."""
+    def there_and_back(self, text: str) -> tuple[bytes, str]:
+        """The ids of a text in decimal joined by commas, and the text that they decode to."""
         parts, ids = self._words(text)
         if self.lossy.isdisjoint(parts):  # each word came back from its ids when it was first met
-            back = " ".join(parts).encode()
-        else:
-            back = self.decode([int(k) for k in ids.split(b",")]).encode()
-        return ids.count(b",") + bool(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(back).hexdigest()
+            return ids, " ".join(parts)
+        return ids, self.decode([int(k) for k in ids.split(b",")])
 
 
 _ENCODERS: dict[bytes, PieceEncoder] = {}
@@ -163,15 +164,13 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", ids:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model.value)
-        for batch in batches:
+        for batch in slices(batches, text):
             columns = [[] for _ in added]
             for value in batch.column(text):
-                value, row = value.as_py() or "", ()
-                if ids:
-                    found = pieces.encode(value)
-                    row = (found, pieces.decode(found))
+                found, back = pieces.there_and_back(value.as_py() or "")
+                row = (np.fromstring(found, np.int32, sep=",") if found else np.zeros(0, np.int32), back) if ids else ()
                 if digests:
-                    row += pieces.digest(value)
+                    row += (found.count(b",") + bool(found), hashlib.sha256(found).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
                 for column, item in zip(columns, row):
                     column.append(item)
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c, t) for c, (_, t, _) in zip(columns, added))], names=[*batch.schema.names, *names])
