@@ -157,8 +157,10 @@ def http_post_transport(base_url: str, timeout: float = 10.0) -> Transport:
     """POST ``payload`` to ``<base_url>/<path>`` and return the status code."""
     def post(path: str, payload: str) -> int:
         import urllib.error
+        import urllib.parse
         import urllib.request
-        req = urllib.request.Request(f"{base_url.rstrip('/')}/{path}", data=payload.encode("utf-8"),
+        target = urllib.parse.quote(path, safe="/")  # ids may hold spaces or accents
+        req = urllib.request.Request(f"{base_url.rstrip('/')}/{target}", data=payload.encode("utf-8"),
                                      method="POST", headers={"Content-Type": "application/json",
                                                              "Accept": "application/json"})
         try:

@@ -39,9 +39,13 @@ def _as_of_column(lines: DataFrame, as_of: datetime | None) -> Column:
 
 
 def recent_lines(rows: DataFrame, as_of: datetime | None = None, minutes: int = 1) -> DataFrame:
-    """Distinct lines with a parseable acquisition time inside the look-back."""
-    lines = fire_rows.with_acquisition(fire_rows.distinct_lines(rows)).where(F.col("acq_ts").isNotNull())
-    return fire_rows.recent(lines, _as_of_column(lines, as_of), minutes)
+    """Distinct lines with a parseable acquisition time inside the look-back.
+
+    Copies of a line are equal, so the look-back applies first and only recent
+    lines are shuffled to find copies.
+    """
+    lines = fire_rows.with_acquisition(rows).where(F.col("acq_ts").isNotNull())
+    return fire_rows.distinct_lines(fire_rows.recent(lines, _as_of_column(lines, as_of), minutes))
 
 
 def recent_fire_detections(spark: SparkSession, tables_dir: str,

@@ -9,7 +9,7 @@ a file twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake import schemas
@@ -36,28 +36,34 @@ def read_quake_polls(spark: SparkSession, path: str, stream: bool = False,
         "type", "metadata", "features")
 
 
+FIRE_FIELDS = ["latitude", "longitude", "bright_ti4", "scan", "track", "acq_date", "acq_time", "satellite",
+               "instrument", "confidence", "version", "bright_ti5", "frp", "daynight"]
+
+
 def read_fire_csv(spark: SparkSession, path: str, stream: bool = False,
-                  max_files_per_trigger: int | None = None,
-                  columns: list[str] | None = None) -> DataFrame:
-    """Headed fire-detection CSV files, every field as text, looked up by
-    name, plus ``snapshot`` (file name) and ``line_no`` (1 is the header).
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Headed fire-detection CSV files, every field as text, plus ``snapshot``
+    (file name) and ``line_no`` (the header is line 1).
 
-    ``columns`` lists the header of the files (a stream needs its schema up
-    front). A file without an ``frp`` column gets frp ``0``.
+    Fields are found by the names in each file's own header, in any order;
+    other columns are left out and missing ones are null, but a file without
+    an ``frp`` column gets frp ``0``. Empty cells are null. The feed quotes no
+    cells, so a comma always separates.
     """
-    from pyspark.sql import types as T
-    header = columns or ["latitude", "longitude", "bright_ti4", "scan", "track", "acq_date",
-                         "acq_time", "satellite", "instrument", "confidence", "version",
-                         "bright_ti5", "frp", "daynight"]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     reader = spark.readStream if stream else spark.read
-    reader = reader.schema(schema).option("header", "true").option("enforceSchema", "false")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.csv(path)
-    if "frp" not in header:
-        lines = lines.withColumn("frp", F.lit("0"))
-    return lines.withColumn("snapshot", _file_name())
+    files = reader.text(path, wholetext=True).select(_file_name().alias("snapshot"), F.split("value", r"\r?\n").alias("lines"))
+    header = F.transform(F.split(F.ltrim(F.element_at("lines", 1), F.lit("\ufeff")), ","), F.trim)
+    lines = (files.withColumn("header", header).select("snapshot", "header", F.posexplode("lines").alias("pos", "line"))
+             .where((F.col("pos") > 0) & (F.col("line") != "")).withColumn("cells", F.split("line", ",")))
+
+    def cell(name: str) -> Column:
+        place = F.array_position("header", name)
+        value = F.when(place > 0, F.nullif(F.get("cells", (place - 1).cast("int")), F.lit("")))
+        return F.when(place == 0, F.lit("0")).otherwise(value) if name == "frp" else value
+
+    return lines.select(*[cell(c).alias(c) for c in FIRE_FIELDS], "snapshot", (F.col("pos") + 1).alias("line_no"))
 
 
 def feature_rows(polls: DataFrame) -> DataFrame:

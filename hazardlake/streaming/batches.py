@@ -27,6 +27,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def create_root(spark: SparkSession, root: str) -> None:
+    """Make sure that ``root`` exists, so consumers may start before its first batch."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def is_written(spark: SparkSession, root: str, batch_id: int) -> bool:
     """True when the batch folder was committed by an earlier attempt."""
     return _fs_exists(spark, f"{batch_path(root, batch_id)}/_SUCCESS")

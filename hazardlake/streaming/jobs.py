@@ -12,8 +12,6 @@ trigger instead (``once=False``).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +24,7 @@ from hazardlake.sources import collections, topics
 from hazardlake.streaming import batches, consumers
 from hazardlake.streaming.processing import (LENIENT_STORED, MARK, PROCESSED_STORED, Layout, LenientBatch,
                                              StrictBatch, batch_counts, lenient_updates, strict_updates)
+from hazardlake.streaming.progress import ProgressLog
 
 # The raw collection: every decoded record, broken ones included.
 RAW_COLUMNS = ["partition", "offset", "id", "time", "magnitude", "place", "url", "type", "status",
@@ -50,8 +49,9 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
 def run(writer: DataStreamWriter, name: str, once: bool = True,
         trigger: str = EVENT_TRIGGER) -> StreamingQuery:
     """Start a named query: a drain run (``availableNow``, waited for) or a
-    long-running one on a processing-time trigger."""
-    w = writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+    long-running one on a processing-time trigger. A session runs one query of
+    a name at a time."""
+    w = writer.queryName(name)
     q = (w.trigger(availableNow=True) if once else w.trigger(processingTime=trigger)).start()
     if once:
         q.awaitTermination()
@@ -71,6 +71,7 @@ def start_lenient(spark: SparkSession, records: DataFrame, root: str, once: bool
     updates and as final windows. Each query has its own checkpoint."""
     use_utc(spark)
     layout = Layout(root)
+    batches.create_root(spark, layout.processed)
     raw = (topics.decode_quakes(records).select(*RAW_COLUMNS).writeStream.format("parquet")
            .option("path", layout.raw).option("checkpointLocation", layout.checkpoint("raw")))
     first = (lenient_updates(records).writeStream.outputMode("update")
@@ -159,12 +160,27 @@ def start_strict(spark: SparkSession, records: DataFrame, gazetteer: DataFrame,
     micro-batch's rows read and kept are observed metrics of the query."""
     use_utc(spark)
     layout = Layout(root)
+    batches.create_root(spark, layout.processed)
     writer = (strict_updates(records).writeStream.outputMode("update")
               .foreachBatch(StrictBatch(layout, gazetteer))
               .option("checkpointLocation", layout.checkpoint("processing")))
     return layout, run(writer, "strict_processing", once)
 
 
+def counted_strict_run(spark: SparkSession, records: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
+    """Drain ``records`` through the strict job; rows read, kept and written of
+    every micro-batch, however many there are."""
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        layout, query = start_strict(spark, records, gazetteer, root)
+        progress = log.finished(query)
+    finally:
+        spark.streams.removeListener(log)
+    stored = T.StructType(PROCESSED_STORED.fields + [T.StructField(batches.BATCH_COLUMN, T.LongType())])
+    return batch_counts(progress, spark.read.schema(stored).parquet(layout.processed).where(~F.col(MARK)))
+
+
 def _strict_run(spark: SparkSession, tables_dir: str, job: str,
                 max_files_per_trigger: int | None = None) -> tuple[Layout, StreamingQuery]:
     use_utc(spark)
@@ -228,10 +244,8 @@ def event_archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, kept after validation and written per micro-batch and topic."""
-    layout, query = _strict_run(spark, tables_dir, "stream_batch_counts")
-    stored = T.StructType(PROCESSED_STORED.fields + [T.StructField(batches.BATCH_COLUMN, T.LongType())])
-    written = spark.read.schema(stored).parquet(layout.processed).where(~F.col(MARK))
-    return batch_counts(query.recentProgress, written)
+    gaz = read_table(spark, tables_dir, "gazetteer")
+    return counted_strict_run(spark, both_topics(spark, tables_dir), gaz, job_dir(spark, "stream_batch_counts"))
 
 
 def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
