@@ -15,19 +15,24 @@ CRC-32C comes with the installed libraries.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hazardlake.llm.tables import keep
+from hazardlake.llm.textbytes import slices
 from hazardlake.session import job_dir
 
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u8"), ("before", "<u8")])
@@ -57,74 +62,102 @@ def read_record(file) -> bytes | None:
     return ids
 
 
+# How byte-level vocabularies split a text before merging.
+SPLIT = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
+# White space next to a space may belong to the same part; at either end of a text it may seem to.
+SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
+WIDE_SPACE = f"{SPACE} | {SPACE}|^{SPACE}|{SPACE}$"
+
+
+def byte_characters() -> np.ndarray:
+    """The character that stands for each byte: itself where it is visible, else the next free one from 256 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    table = np.arange(256, dtype="<u4")
+    hidden = [b for b in range(256) if b not in visible]
+    table[hidden] = np.arange(256, 256 + len(hidden))
+    return table
+
+
 class TextEncoder:
-    """Encodes texts with a tokenizer that splits before each space.
+    """Encodes columns of texts, each different part of them once per cache.
 
-    A byte-level vocabulary never joins a space to the word before it, so each
-    different word is encoded once per cache; a text with white space next to a
-    space goes through the tokenizer whole. ``cached_words`` bounds the memory.
+    A byte-level vocabulary merges only inside the parts that ``SPLIT`` gives,
+    and a part starts at each single space. So a column is cut at spaces, its
+    distinct words into parts, and the ids are put together by word number.
+    Texts with wider white space, or some at an end, are cut into parts whole;
+    other kinds of vocabulary encode every text whole. ``cached_parts`` bounds the memory.
     """
 
-    def __init__(self, tokenizer: str, width: int, cached_words: int = 300_000):
+    def __init__(self, tokenizer: str, width: int, cached_parts: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.kind = f"<u{width}"
-        self.cached_words = cached_words
-        line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.line_feed = line_feed[0] if len(line_feed) == 1 else None
-        self.words: dict[str | tuple[str], bytes] = {}
-        self.older: dict[str | tuple[str], bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _together(self, words: list[str]) -> list[bytes]:
-        """The ids of many words, encoded as one text with a line feed after each."""
-        if self.line_feed is None or not words:
-            return self._whole(words)
-        ids = np.array(self.tokenizer.encode("\n".join([*words, ""]), add_special_tokens=False).ids, self.kind)
-        ends = np.flatnonzero(ids == self.line_feed)
-        if len(ends) != len(words):
-            return self._whole(words)
-        data, width = ids.tobytes(), ids.itemsize
-        ends = (ends * width).tolist()
-        return [data[low:high] for low, high in zip([0, *(end + width for end in ends)], ends)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        words, ends = [], []
-        for text in texts:
-            first, *rest = text.split(" ")
-            words.append((first,))  # no space before it
-            words += rest
-            ends.append(len(words))
-        parts = list(map(self.words.get, words))
-        missing = {words[k] for k, ids in enumerate(parts) if ids is None}
-        new, odd = [], False
-        for word in missing:
-            if word in self.older:
-                self.words[word] = self.older[word]
-                continue
-            spelled = word[0] if isinstance(word, tuple) else " " + word
-            if spelled[-1:].isspace() or isinstance(word, str) and (not word or word[0].isspace()):
-                odd = True  # white space beside a space can belong to the same token
-            else:
-                new.append((word, spelled))
-        simple = [pair for pair in new if "\n" not in pair[1]]
-        others = [pair for pair in new if "\n" in pair[1]]
-        for pairs, encode in ((simple, self._together), (others, self._whole)):
-            self.words.update(zip([word for word, _ in pairs], encode([spelled for _, spelled in pairs])))
+        content = json.loads(tokenizer)
+        before = content.get("pre_tokenizer") or {}
+        self.in_parts = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+                         and not content.get("normalizer") and content["model"]["type"] == "BPE")
+        self.model, self.characters = self.tokenizer.model, byte_characters()
+        self.kind = np.dtype(f"<u{width}")
+        self.cached_parts = cached_parts
+        self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _merged(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts that are not cached."""
+        # 0xFF is no byte of UTF-8, so it tells the parts apart.
+        spelled = self.characters[np.frombuffer(b"\xff".join(map(str.encode, parts)), np.uint8)].tobytes().decode("utf-32-le").split("\xff")
+        tokens = [[token.id for token in self.model.tokenize(part)] for part in spelled]
+        return self._packed(tokens)
+
+    def _packed(self, tokens: list[list[int]]) -> list[bytes]:
+        data = np.fromiter(chain.from_iterable(tokens), self.kind).tobytes()
+        ends = [0, *accumulate(len(t) * self.kind.itemsize for t in tokens)]
+        return [data[low:high] for low, high in pairwise(ends)]
+
+    def _parts(self, parts: list[str]) -> list[bytes]:
+        found = list(map(self.parts.get, parts))
+        missing = {part for part, ids in zip(parts, found) if ids is None}
         if missing:
-            parts = [self.words.get(word) if ids is None else ids for word, ids in zip(words, parts)]
-        found, at = [], 0
-        for text, end in zip(texts, ends):
-            own = parts[at:end]
-            found.append(self._whole([text])[0] if odd and None in own else b"".join(own))
-            at = end
-        if len(self.words) > self.cached_words:
-            self.words, self.older = {}, self.words
+            self.parts.update((part, self.older[part]) for part in missing if part in self.older)
+            new = [part for part in missing if part not in self.older]
+            self.parts.update(zip(new, self._merged(new)) if new else ())
+            found = list(map(self.parts.__getitem__, parts))
         return found
 
+    def _spelled(self, words: list[str], texts: list[str]) -> tuple[bytes, np.ndarray]:
+        """Ids of all ``words``, each after a space, then of all ``texts``; and how many ids each has."""
+        if not self.in_parts:
+            found = self._packed([e.ids for e in self.tokenizer.encode_batch_fast([*(" " + w for w in words), *texts], add_special_tokens=False)])
+            return b"".join(found), np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        # No word holds a space or ends in white space, so a space tells where the next one starts.
+        parts = SPLIT.findall("".join([" " + word for word in words]))
+        first = [k for k, part in enumerate(parts) if part[0] == " "]
+        for text in texts:
+            first.append(len(parts))
+            parts += SPLIT.findall(text)
+        found = self._parts(parts)
+        ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize)])
+        return b"".join(found), np.diff(ends[[*first, len(parts)]])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, WIDE_SPACE) if self.in_parts else pa.array([True] * len(texts), pa.bool_())
+        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        words = cut.flatten().dictionary_encode()
+        number = words.indices.to_numpy().astype(np.int64)
+        first = np.cumsum([0, *pc.list_value_length(cut).to_pylist()])
+        # No space stands before a text's first word, which may be the whole text.
+        starts = pc.if_else(whole, texts, words.take(pa.array(first[:-1])).cast(texts.type)).dictionary_encode()
+        number[first[:-1]] = starts.indices.to_numpy() + len(words.dictionary)
+        data, sizes = self._spelled(words.dictionary.to_pylist(), starts.dictionary.to_pylist())
+        ids = np.frombuffer(data, self.kind)
+        size, start = sizes[number], (np.cumsum(sizes) - sizes)[number]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        joined = ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+        if len(self.parts) > self.cached_parts:
+            self.parts, self.older = {}, self.parts
+        return [joined[low:high].tobytes() for low, high in zip(ends[first[:-1]], ends[first[1:]])]
+
 
 _ENCODERS: dict[tuple[int, int], TextEncoder] = {}
 
@@ -153,18 +186,16 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             _ENCODERS[key] = TextEncoder(shared.value, width)
         encoder, store, name = _ENCODERS[key], None, f"{uuid.uuid4().hex}.tokens"
         number, entries, offset, before = None, [], 0, 0
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                for key, place, ids in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), encoder.encode([t or "" for t in part.column(1).to_pylist()])):
-                    if store is None:
-                        system, path = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}")
-                        system.create_dir(path, recursive=True)
-                        store, number = system.open_output_stream(f"{path}/{name}"), place
-                    ids += ending
-                    store.write(record(ids))
-                    entries.append((-1 if key is None else key, offset, len(ids), before))
-                    offset, before = offset + len(ids) + 16, before + len(ids) // width
+        for batch in slices(batches, 1):
+            for key, place, ids in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), encoder.encode(batch.column(1))):
+                if store is None:
+                    system, path = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}")
+                    system.create_dir(path, recursive=True)
+                    store, number = system.open_output_stream(f"{path}/{name}"), place
+                ids += ending
+                store.write(record(ids))
+                entries.append((-1 if key is None else key, offset, len(ids), before))
+                offset, before = offset + len(ids) + 16, before + len(ids) // width
         if store is not None:
             store.close()
             with system.open_output_stream(f"{path}/{name.replace('.tokens', '.index')}") as index:
