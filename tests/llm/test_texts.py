@@ -5,6 +5,7 @@ names clash with those of the results.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -149,6 +150,37 @@ def test_decontamination_tolerates_substitutions(spark, none):
     assert decontaminate.contaminated(none, items).count() == decontaminate.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_decontamination_matches_brute_force_wherever_words_differ(spark):
+    """Passages of 5 to 40 words with substitutions, at their edges too, between words of their own."""
+    draw, items, docs, want = random.Random(3), [], [], {}
+    for k in range(600):
+        size = draw.choice([*range(5, 26), 40])
+        item = [f"w{k}x{n}" for n in range(size)]
+        changed = {0: set(range(4, size, 5)), 1: {0, size - 1}}.get(k % 4, set(draw.sample(range(size), draw.randint(0, size // 3))))
+        low, high = (0, size) if k % 3 else sorted(draw.sample(range(size + 1), 2))
+        words = [f"other{n}" if n in changed else item[n] for n in range(low, high)]
+        stretches = [(b - a, sum(n not in changed for n in range(a, b))) for a in range(low, high) for b in range(a + 1, high + 1)]
+        fit = [(length, agree) for length, agree in stretches if 10 * agree >= 8 * length and (length >= 13 or 10 * length >= 8 * size)]
+        if fit:
+            want[k] = max(fit)
+        items.append((k, " ".join(item)))
+        docs.append((k, " ".join(words)))
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.overlap_words, r.matched_words) for r in found} == {(k, k): v for k, v in want.items()}
+    assert 200 < len(want) < 600
+
+
+def test_every_overlap_holds_a_seed():
+    groups = list(decontaminate.SEEDS)
+    # From 26 words on, one half of an overlap is an overlap itself.
+    for words in (*range(groups[0], 17), 25):
+        seeds = [(len(s), int(s, 2)) for s in decontaminate.SEEDS[max(g for g in groups if g <= words)]]
+        for length in range(int(decontaminate.least_overlap(words)), words + 1):
+            for changed in itertools.combinations(range(length), length // 5):
+                same = (1 << length) - 1 - sum(1 << n for n in changed)
+                assert any(same >> k & seed == seed for span, seed in seeds for k in range(length - span + 1))
+
+
 def test_languages_by_compression(spark, none):
     known = spark.createDataFrame([(invented(k, 200, lang), lang) for k in range(20) for lang in SYLLABLES] + [(None, "xx"), ("x", None)], "text string, lang string")
     dictionaries = languages.learn_dictionaries(known)
