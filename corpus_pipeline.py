@@ -13,8 +13,9 @@ from hazardlake.llm import decontaminate, exact_dedup, languages, near_dedup, pi
 from hazardlake.llm.jobs import vocabulary
 from hazardlake.llm.tables import keep, read
 
-# Bytes that the best language's dictionary must save against the runner-up.
-LEAST_MARGIN = 0.002
+# Share of bytes that the best language's dictionary must save against the
+# runner-up; texts in a language that none teaches mostly save less.
+LEAST_MARGIN = 0.03
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

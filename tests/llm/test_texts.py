@@ -14,6 +14,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from hazardlake.llm import (decontaminate, exact_dedup, languages, near_dedup, pieces, quality, repeated_passages,
                             token_files, toxicity, url_rules)
 from hazardlake.llm.components import components
@@ -190,6 +191,16 @@ def test_languages_by_compression(spark, none):
     assert languages.identify(none, {}).count() == 0
 
 
+def test_corpus_leaves_out_languages_that_no_document_teaches(spark):
+    """Words of random letters stand for a language without labelled documents."""
+    draw = random.Random(8)
+    unknown = [" ".join("".join(draw.choices("abdefgiklmnoprstuvz", k=draw.randint(2, 9))) for _ in range(draw.choice([50, 300]))) for _ in range(200)]
+    known = [(invented(k, 60, lang), lang) for k in range(100) for lang in SYLLABLES]
+    docs = spark.createDataFrame([*known, *((t, None) for t in unknown)], "text string, lang string")
+    left = Counter(r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect())
+    assert left["xx"] == left["yy"] == 100 and left[None] <= 10
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, none):
     draw = random.Random(1)
     rows = []
