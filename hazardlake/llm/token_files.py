@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -84,17 +85,18 @@ class TextEncoder:
     A byte-level vocabulary merges only inside the parts that ``SPLIT`` gives,
     and a part starts at each single space. So a column is cut at spaces, its
     distinct words into parts, and the ids are put together by word number.
-    Texts with wider white space, or some at an end, are cut into parts whole;
-    other kinds of vocabulary encode every text whole. ``cached_parts`` bounds the memory.
+    Texts with wider white space, or some at an end, are cut into parts whole.
+    The library encodes texts that hold an added token, such as <|endoftext|>,
+    and every text of other kinds of vocabulary. ``cached_parts`` bounds the memory.
     """
 
     def __init__(self, tokenizer: str, width: int, cached_parts: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         content = json.loads(tokenizer)
         before = content.get("pre_tokenizer") or {}
         self.in_parts = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
                          and not content.get("normalizer") and content["model"]["type"] == "BPE")
+        self.added = "|".join(re.escape(token["content"]) for token in content.get("added_tokens") or ()) if self.in_parts else ""
         self.model, self.characters = self.tokenizer.model, byte_characters()
         self.kind = np.dtype(f"<u{width}")
         self.cached_parts = cached_parts
@@ -108,6 +110,9 @@ class TextEncoder:
         tokens = [[token.id for token in self.model.tokenize(part)] for part in spelled]
         return self._packed(tokens)
 
+    def _by_library(self, texts: list[str]) -> list[bytes]:
+        return self._packed([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
     def _packed(self, tokens: list[list[int]]) -> list[bytes]:
         data = np.fromiter(chain.from_iterable(tokens), self.kind).tobytes()
         ends = [0, *accumulate(len(t) * self.kind.itemsize for t in tokens)]
@@ -126,7 +131,7 @@ class TextEncoder:
     def _spelled(self, words: list[str], texts: list[str]) -> tuple[bytes, np.ndarray]:
         """Ids of all ``words``, each after a space, then of all ``texts``; and how many ids each has."""
         if not self.in_parts:
-            found = self._packed([e.ids for e in self.tokenizer.encode_batch_fast([*(" " + w for w in words), *texts], add_special_tokens=False)])
+            found = self._by_library([*(" " + w for w in words), *texts])
             return b"".join(found), np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
         # No word holds a space or ends in white space, so a space tells where the next one starts.
         parts = SPLIT.findall("".join([" " + word for word in words]))
@@ -141,6 +146,11 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; null counts as empty."""
         texts = pc.fill_null(texts, "")
+        if self.added and pc.any(marked := pc.match_substring_regex(texts, self.added)).as_py():
+            ids = self.encode(pc.if_else(marked, "", texts))
+            for row, own in zip(np.flatnonzero(marked), self._by_library(texts.filter(marked).to_pylist())):
+                ids[row] = own
+            return ids
         whole = pc.match_substring_regex(texts, WIDE_SPACE) if self.in_parts else pa.array([True] * len(texts), pa.bool_())
         cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         words = cut.flatten().dictionary_encode()

@@ -263,7 +263,6 @@ def test_token_files_come_back_in_order(docs, rows, vocabularies):
     from tokenizers import Tokenizer
     file = os.path.join(vocabularies, "byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
     found = sorted(map(tuple, token_files.stored_tokens(docs, file, end_id=2).collect()), key=lambda r: r[1])
     assert [r[0] for r in found] == sorted(-1 if i is None else i for i, _ in rows)
     sizes = Counter((-1 if i is None else i, zlib.crc32(np.array(library.encode(t or "", add_special_tokens=False).ids + [2], "<u4").tobytes())) for i, t in rows)
@@ -275,18 +274,28 @@ def test_texts_encode_like_the_library(vocabularies):
     """Random strings of awkward characters, made up for the test."""
     import random
     import pyarrow as pa
+    from tokenizers import Tokenizer
     draw = random.Random(5)
     signs = ["a", "b", "é", "e\u0301", "²", "7", "٣", "'s", "'", " ", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "\u200b", "漢字", "😀", "<|endoftext|>", ".", "_", "\0", "Ⅷ"]
     texts = ["".join(draw.choices(signs, k=draw.randrange(15))) for _ in range(5000)] + [None, "", " ", "a" * 5000]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        library = Tokenizer.from_file(os.path.join(vocabularies, name))
         with open(os.path.join(vocabularies, name), encoding="utf-8") as file:
             encoder = token_files.TextEncoder(file.read(), 2, cached_parts=100)
         for start in (0, 2000):  # the second pass finds parts of the first in the cache
-            expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[start:]]
+            expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts[start:]]
             assert [list(memoryview(ids).cast("H")) for ids in encoder.encode(pa.array(texts[start:], pa.string()))] == expected
     assert encoder.encode(pa.array([], pa.string())) == []
 
 
+def test_added_tokens_in_a_text_become_their_ids(vocabularies):
+    import pyarrow as pa
+    with open(os.path.join(vocabularies, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read(), 2)
+    found = [list(memoryview(ids).cast("H")) for ids in encoder.encode(pa.array([" <|endoftext|>", None, "<|endoftext|>"]))]
+    assert found == [[220, 50256], [], [50256]]
+
+
 def test_damaged_records_are_found():
     import io
     good = token_files.record(b"\1\2\3\4")
