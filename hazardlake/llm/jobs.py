@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazardlake.llm import decontaminate, exact_dedup, languages, near_dedup, pieces, quality, repeated_passages, token_files, toxicity, url_rules
+from hazardlake.llm import decontaminate, exact_dedup, inner_products, languages, near_dedup, pieces, quality, repeated_passages, token_files, toxicity, url_rules
 from hazardlake.llm.tables import outside_fold, read
 
 
@@ -80,3 +81,12 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere too."""
     return repeated_passages.repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding, in steps of 1/256 per component."""
+    x = F.col("embedding")
+    whole = F.transform(x, lambda c: F.floor(c.cast("double") * 256))
+    vectors = read(spark, tables_dir, "embeddings").where(~F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))))
+    vectors = vectors.select("vec_id", whole.alias("vector"))
+    return inner_products.largest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
