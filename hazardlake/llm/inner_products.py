@@ -38,7 +38,9 @@ def matrix(vectors: pa.Array) -> np.ndarray:
 
 def rotation(sample: np.ndarray) -> tuple[np.ndarray, int]:
     """The sample's right singular vectors as columns, and how many of them hold ``ENERGY``."""
-    _, strengths, axes = np.linalg.svd(sample.astype(np.float64), full_matrices=True)
+    # Rows of zeros change no axis and make sure that there is one per dimension.
+    whole = np.vstack([sample, np.zeros((sample.shape[1],) * 2)])
+    _, strengths, axes = np.linalg.svd(whole, full_matrices=False)
     held = np.cumsum(strengths**2)
     first = int(np.searchsorted(held, ENERGY * held[-1])) + 1 if len(held) and held[-1] else 1
     return axes.T, min(first, axes.shape[0])
