@@ -22,8 +22,10 @@ from hazardlake.operators import sinks
 from hazardlake.session import job_dir, read_table, use_utc
 from hazardlake.sources import collections, topics
 from hazardlake.streaming import batches, consumers
-from hazardlake.streaming.processing import (LENIENT_STORED, MARK, PROCESSED_STORED, Layout, LenientBatch,
-                                             StrictBatch, batch_counts, lenient_updates, strict_updates)
+from hazardlake.streaming.keyed_table import KeyedTable
+from hazardlake.streaming.processing import (LENIENT_STORED, MARK, PROCESSED_STORED, STRICT_KEYS, Layout, LenientBatch,
+                                             StrictBatch, Topics, UpsertBatch, batch_counts, lenient_updates,
+                                             strict_candidates, strict_updates)
 from hazardlake.streaming.progress import ProgressLog
 
 # The raw collection: every decoded record, broken ones included.
@@ -148,12 +150,12 @@ def unbounded_dedup_stream(spark: SparkSession, tables_dir: str,
 
 # --- strict hazard job -------------------------------------------------------
 
-def both_topics(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return (table_stream(spark, tables_dir, "quake_messages", max_files_per_trigger)
-            .unionByName(table_stream(spark, tables_dir, "fire_messages", max_files_per_trigger)))
+def both_topics(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> Topics:
+    return (table_stream(spark, tables_dir, "quake_messages", max_files_per_trigger),
+            table_stream(spark, tables_dir, "fire_messages", max_files_per_trigger))
 
 
-def start_strict(spark: SparkSession, records: DataFrame, gazetteer: DataFrame, root: str,
+def start_strict(spark: SparkSession, records: Topics, gazetteer: DataFrame, root: str,
                  once: bool = True) -> tuple[Layout, StreamingQuery]:
     """The strict processing query: both topics into the keyed processed
     collection (first valid arrival per hazard and id), with marks; each
@@ -167,7 +169,7 @@ def start_strict(spark: SparkSession, records: DataFrame, gazetteer: DataFrame,
     return layout, run(writer, "strict_processing", once)
 
 
-def counted_strict_run(spark: SparkSession, records: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
+def counted_strict_run(spark: SparkSession, records: Topics, gazetteer: DataFrame, root: str) -> DataFrame:
     """Drain ``records`` through the strict job; rows read, kept and written of
     every micro-batch, however many there are."""
     log = ProgressLog()
@@ -203,10 +205,23 @@ def strict_hazard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_events(spark, layout.processed)
 
 
+def upsert_writer(spark: SparkSession, records: Topics, gazetteer: DataFrame, root: str) -> tuple[KeyedTable, DataStreamWriter]:
+    """Both topics merged, micro-batch by micro-batch, into a table keyed by
+    hazard and id. The table itself remembers what came first, so the query
+    holds no state and its batches may overlap or arrive in any order."""
+    table = KeyedTable(spark, f"{root}/events", schemas.PROCESSED_EVENT, STRICT_KEYS)
+    writer = (strict_candidates(records).writeStream.foreachBatch(UpsertBatch(table, gazetteer))
+              .option("checkpointLocation", f"{root}/_checkpoints/upsert"))
+    return table, writer
+
+
 def processed_events_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed processed table after merging every micro-batch."""
-    layout, _ = _strict_run(spark, tables_dir, "processed_events_upsert")
-    return stored_events(spark, layout.processed)
+    use_utc(spark)
+    gaz = read_table(spark, tables_dir, "gazetteer")
+    table, writer = upsert_writer(spark, both_topics(spark, tables_dir), gaz, job_dir(spark, "processed_events_upsert"))
+    run(writer, "events_upsert")
+    return table.read()
 
 
 def hazard_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

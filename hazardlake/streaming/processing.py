@@ -31,9 +31,10 @@ from hazardlake import schemas
 from hazardlake.functions import grading
 from hazardlake.functions.places import place_city, place_country
 from hazardlake.operators import events, geocode
-from hazardlake.operators.dedup import ARRIVAL_ORDER
+from hazardlake.operators.dedup import ARRIVAL_ORDER, first_arrival
 from hazardlake.sources import topics
 from hazardlake.streaming import batches
+from hazardlake.streaming.keyed_table import KeyedTable
 
 MARK = "_mark"
 SEEN = "_seen"
@@ -141,32 +142,30 @@ class LenientBatch:
 STRICT_KEYS = ["type", "id"]
 
 
-def strict_candidates(records: DataFrame, quake_topic: str = topics.QUAKE_TOPIC,
-                      fire_topic: str = topics.FIRE_TOPIC) -> DataFrame:
+# Both topics as streams of their own, quakes and fires, so that each record is read once.
+Topics = tuple[DataFrame, DataFrame]
+
+
+def strict_candidates(records: Topics) -> DataFrame:
     """Both topics decoded into one schema with a ``_valid`` rule flag and
     the resolved position; rows without an id are dropped."""
-    quakes = events.resolve_position(events.require_id(
-        topics.decode_quakes_strict(records.where(F.col("topic") == quake_topic))))
-    fires = events.resolve_position(events.require_id(
-        topics.decode_fires(records.where(F.col("topic") == fire_topic))))
+    quakes = events.resolve_position(events.require_id(topics.decode_quakes_strict(records[0])))
+    fires = events.resolve_position(events.require_id(topics.decode_fires(records[1])))
     q = quakes.select(F.lit(events.EARTHQUAKE).alias("type"), "*",
                       events.quake_is_valid(quakes).alias(VALID))
     f = fires.select(F.lit(events.FIRE).alias("type"), "*", events.fire_is_valid(fires).alias(VALID))
     return q.unionByName(f, allowMissingColumns=True)
 
 
-def strict_updates(records: DataFrame, quake_topic: str = topics.QUAKE_TOPIC,
-                   fire_topic: str = topics.FIRE_TOPIC) -> DataFrame:
+def strict_updates(records: Topics) -> DataFrame:
     """Stream of per-(type, id) first valid arrivals (update mode), observed
     so that each micro-batch reports rows read and kept per topic."""
-    observed = records.observe(
-        "read",
-        F.count_if(F.col("topic") == quake_topic).alias("quake_read"),
-        F.count_if(F.col("topic") == fire_topic).alias("fire_read"))
-    cands = strict_candidates(observed, quake_topic, fire_topic).observe(
+    quakes, fires = (stream.observe(f"{name}_read", F.count(F.lit(1)).alias("rows"))
+                     for name, stream in zip(("quake", "fire"), records))
+    cands = strict_candidates((quakes, fires)).observe(
         "kept",
-        F.count_if(F.col(VALID) & (F.col("type") == events.EARTHQUAKE)).alias("quake_kept"),
-        F.count_if(F.col(VALID) & (F.col("type") == events.FIRE)).alias("fire_kept"))
+        F.count_if(F.col(VALID) & (F.col("type") == events.EARTHQUAKE)).alias("quake"),
+        F.count_if(F.col(VALID) & (F.col("type") == events.FIRE)).alias("fire"))
     return first_arrivals(cands, STRICT_KEYS, "time", valid_col=VALID)
 
 
@@ -201,6 +200,19 @@ class StrictBatch:
         batches.write_once(spark, new.unionByName(marks), self.layout.processed, batch_id)
 
 
+class UpsertBatch:
+    """``foreachBatch`` body: the first valid arrivals among this batch's
+    candidates, graded and located, merged into the keyed table."""
+
+    def __init__(self, table: KeyedTable, gazetteer: DataFrame, max_km: float = geocode.DEFAULT_MAX_KM):
+        self.table = table
+        self.locator = geocode.Locator(gazetteer, max_km, keep=True)
+
+    def __call__(self, candidates: DataFrame, batch_id: int) -> None:
+        firsts = first_arrival(candidates.where(F.col(VALID)).drop(VALID), STRICT_KEYS)
+        self.table.merge(grade_and_locate(firsts, self.locator), batch_id)
+
+
 def batch_counts(progress: Sequence, written: DataFrame, quake_topic: str = topics.QUAKE_TOPIC,
                  fire_topic: str = topics.FIRE_TOPIC) -> DataFrame:
     """Rows read, kept after validation and written per micro-batch and
@@ -208,13 +220,14 @@ def batch_counts(progress: Sequence, written: DataFrame, quake_topic: str = topi
     batches that read nothing are skipped."""
     rows = []
     for p in progress:
-        metrics = p.observedMetrics
-        if "read" not in metrics or p.numInputRows == 0:
+        if p.numInputRows == 0:
             continue
-        read, kept = metrics["read"], metrics.get("kept")
-        for topic, prefix in ((quake_topic, "quake"), (fire_topic, "fire")):
-            rows.append((p.batchId, topic, read[f"{prefix}_read"],
-                         kept[f"{prefix}_kept"] if kept is not None else 0))
+        # A topic without new records in a batch reports nothing.
+        metrics = p.observedMetrics
+        kept = metrics.get("kept")
+        for topic, name in ((quake_topic, "quake"), (fire_topic, "fire")):
+            read = metrics.get(f"{name}_read")
+            rows.append((p.batchId, topic, read["rows"] if read else 0, kept[name] if kept else 0))
     spark = written.sparkSession
     counts = spark.createDataFrame(rows, "batch long, topic string, rows_read long, rows_kept long")
     topic_of = F.when(F.col("type") == events.EARTHQUAKE, F.lit(quake_topic)).otherwise(F.lit(fire_topic))
