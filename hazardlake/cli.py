@@ -2,7 +2,8 @@
 
 Runs one job over a folder of ``<table>.parquet`` tables and writes its
 result as Parquet (``--format json`` for JSON lines). ``python -m hazardlake
---list`` prints the jobs. On a cluster, submit it with ``spark-submit``;
+--list`` prints the jobs. ``python -m hazardlake live`` keeps the strict
+hazard job running on its topics (``live --help``). On a cluster, submit it with ``spark-submit``;
 jobs that write files put them under ``spark.checkpoint.dir``, which then
 has to name shared storage.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardlake.plans import feeds, fires, lenient, storage, strict
 from hazardlake.session import build_session
 from hazardlake.streaming import jobs as streams
+from hazardlake.streaming import live
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,13 +27,16 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job runnable from the command line, by name."""
     table: dict[str, Job] = {}
-    for module in (lenient, strict, fires, feeds, storage, streams):
+    for module in (lenient, strict, fires, feeds, storage, streams, live):
         for name in getattr(module, "JOBS", ()):
             table[name] = getattr(module, name)
     return table
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        return live.main(argv[1:])
     parser = argparse.ArgumentParser(prog="hazardlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")

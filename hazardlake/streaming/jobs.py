@@ -156,7 +156,7 @@ def both_topics(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 
 
 def start_strict(spark: SparkSession, records: Topics, gazetteer: DataFrame, root: str,
-                 once: bool = True) -> tuple[Layout, StreamingQuery]:
+                 once: bool = True, trigger: str = EVENT_TRIGGER) -> tuple[Layout, StreamingQuery]:
     """The strict processing query: both topics into the keyed processed
     collection (first valid arrival per hazard and id), with marks; each
     micro-batch's rows read and kept are observed metrics of the query."""
@@ -166,7 +166,7 @@ def start_strict(spark: SparkSession, records: Topics, gazetteer: DataFrame, roo
     writer = (strict_updates(records).writeStream.outputMode("update")
               .foreachBatch(StrictBatch(layout, gazetteer))
               .option("checkpointLocation", layout.checkpoint("processing")))
-    return layout, run(writer, "strict_processing", once)
+    return layout, run(writer, "strict_processing", once, trigger)
 
 
 def counted_strict_run(spark: SparkSession, records: Topics, gazetteer: DataFrame, root: str) -> DataFrame:
