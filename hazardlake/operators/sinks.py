@@ -7,9 +7,8 @@ stopped and its file sink never repeats a micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,8 +133,9 @@ def wide_column_cells(events: DataFrame, family: str = "info", skip: Sequence[st
 
 
 def wide_column_payloads(events: DataFrame, table: str, family: str = "info",
-                         skip: Sequence[str] = DOCUMENT_SKIP, cell_ts: Column | None = None) -> DataFrame:
-    """``row_key``, ``path`` (``table/row_key``) and the REST ``payload``:
+                         skip: Sequence[str] = DOCUMENT_SKIP, cell_ts: Column | None = None,
+                         more: Sequence[Column] = ()) -> DataFrame:
+    """``row_key``, ``path`` (``table/row_key``), the REST ``payload`` and ``more``:
     ``{"Row": [{"key": b64(id), "Cell": [{"column", "timestamp", "$"}...]}]}``
     with every text base64 encoded."""
     ts = cell_ts if cell_ts is not None else F.unix_millis(F.current_timestamp())
@@ -147,47 +147,7 @@ def wide_column_payloads(events: DataFrame, table: str, family: str = "info",
     payload = F.to_json(F.struct(F.array(row).alias("Row")))
     return events.select(F.col("id").alias("row_key"),
                          F.concat(F.lit(f"{table}/"), F.col("id")).alias("path"),
-                         payload.alias("payload"))
-
-
-Transport = Callable[[str, str], int]
-
-
-def http_post_transport(base_url: str, timeout: float = 10.0) -> Transport:
-    """POST ``payload`` to ``<base_url>/<path>`` and return the status code."""
-    def post(path: str, payload: str) -> int:
-        import urllib.error
-        import urllib.parse
-        import urllib.request
-        target = urllib.parse.quote(path, safe="/")  # ids may hold spaces or accents
-        req = urllib.request.Request(f"{base_url.rstrip('/')}/{target}", data=payload.encode("utf-8"),
-                                     method="POST", headers={"Content-Type": "application/json",
-                                                             "Accept": "application/json"})
-        try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status
-        except urllib.error.HTTPError as err:
-            return err.code
-        except OSError:
-            return 0
-    return post
-
-
-def deliver_payloads(payloads: DataFrame, transport: Transport) -> DataFrame:
-    """Send each payload from the executors; a 200 or 201 reply counts as
-    written. Returns one row ``(written, failed)`` for the whole input."""
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ok = bad = 0
-        for pdf in batches:
-            for path, payload in zip(pdf["path"], pdf["payload"]):
-                if transport(path, payload) in (200, 201):
-                    ok += 1
-                else:
-                    bad += 1
-        yield pd.DataFrame({"written": [ok], "failed": [bad]})
-    per_task = payloads.select("path", "payload").mapInPandas(send, "written long, failed long")
-    return per_task.agg(F.sum("written").cast("long").alias("written"),
-                        F.sum("failed").cast("long").alias("failed"))
+                         payload.alias("payload"), *more)
 
 
 # --- routing ------------------------------------------------------------------

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazardlake.operators import alerts as alert_ops
-from hazardlake.operators import events, metrics, sinks
+from hazardlake.operators import delivery, events, metrics, sinks
+from hazardlake.operators.delivery import Transport
 from hazardlake.streaming import batches, state
 from hazardlake.streaming.processing import LENIENT_STORED, MARK, PROCESSED_STORED, Layout
 
@@ -124,10 +125,10 @@ def archive_writer(spark: SparkSession, layout: Layout, path: str) -> DataStream
 
 
 def routed_writer(spark: SparkSession, layout: Layout, sink_name: str, target: str,
-                  table: str = "hazard_events") -> tuple[str, DataStreamWriter]:
+                  table: str = "hazard_events", transport: Transport | None = None) -> tuple[str, DataStreamWriter]:
     """The writer of the sink named in configuration (case ignored; unknown
-    names fall back to the console). The wide-column kind stores the REST
-    request bodies under ``target``, ready for delivery."""
+    names fall back to the console). The wide-column kind delivers through
+    ``transport`` and keeps the record of its deliveries under ``target``."""
     kind = sinks.sink_kind(sink_name)
     processed = processed_stream(spark, layout)
     checkpoint = layout.checkpoint(f"route_{kind}")
@@ -136,25 +137,28 @@ def routed_writer(spark: SparkSession, layout: Layout, sink_name: str, target: s
     if kind == "parquet":
         return kind, sinks.archive_writer(processed, target, checkpoint)
     if kind == "hbase_rest":
-        payloads = sinks.wide_column_payloads(processed, table)
-        return kind, (payloads.writeStream.format("parquet").option("path", target)
-                      .option("checkpointLocation", checkpoint))
+        if transport is None:
+            raise ValueError("the wide-column sink needs a transport, such as http_post_transport(url)")
+        return kind, delivery_writer(processed, transport, target, checkpoint, table)
     return kind, (processed.writeStream.format("console").option("truncate", "false")
                   .option("numRows", "20").option("checkpointLocation", checkpoint))
 
 
-def delivery_writer(spark: SparkSession, layout: Layout, transport: sinks.Transport, counts_path: str,
+def delivery_writer(events: DataFrame, transport: Transport, path: str, checkpoint: str,
                     table: str = "hazard_events") -> DataStreamWriter:
-    """Deliver each processed event's wide-column request through
-    ``transport`` (a 200 or 201 reply counts as written) and store the
-    written and failed counts of every micro-batch once, under its batch
-    folder. Delivery runs on the executors, one call per event."""
-    payloads = sinks.wide_column_payloads(processed_stream(spark, layout), table)
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        if batches.is_written(batch.sparkSession, counts_path, batch_id):
-            return
-        counts = sinks.deliver_payloads(batch, transport).withColumn("batch", F.lit(batch_id).cast("long"))
-        batches.write_once(batch.sparkSession, counts, counts_path, batch_id)
-    return (payloads.writeStream.foreachBatch(deliver)
-            .option("checkpointLocation", layout.checkpoint("delivery")))
+    """Write a stream of processed events to a wide-column store through
+    ``transport``; ``path`` gets the record of each micro-batch."""
+    return (delivery.wide_column_requests(events, table).writeStream
+            .foreachBatch(lambda batch, batch_id: recorded(batch, transport, path, batch_id))
+            .option("checkpointLocation", checkpoint))
+
+
+def recorded(requests: DataFrame, transport: Transport, path: str, batch_id: int) -> None:
+    """Deliver one micro-batch, unless ``path`` holds its record already.
+
+    The record is published once, after the last reply. A restart finds it
+    and posts nothing of that batch again; only a batch cut short before its
+    record is posted anew, and it counts once.
+    """
+    if not batches.is_written(requests.sparkSession, path, batch_id):
+        batches.write_once(requests.sparkSession, delivery.deliver(requests, transport), path, batch_id)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazardlake import schemas
 from hazardlake.operators import sinks
+from hazardlake.operators.delivery import Transport
 from hazardlake.session import job_dir, read_table, use_utc
 from hazardlake.sources import collections, topics
 from hazardlake.streaming import batches, consumers
@@ -280,12 +281,14 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_events(spark, layout.processed)
 
 
-def routed_sink_write(spark: SparkSession, tables_dir: str, sink_name: str = "Parquet") -> DataFrame:
+def routed_sink_write(spark: SparkSession, tables_dir: str, sink_name: str = "Parquet",
+                      transport: Transport | None = None) -> DataFrame:
     """Processed events written to the configured sink; returns what the
-    sink holds (for the console, the events themselves)."""
+    sink holds (for the console, the events themselves; for the wide-column
+    store, the record of its deliveries)."""
     layout, _ = _strict_run(spark, tables_dir, "routed_sink_write")
     target = f"{layout.root}/routed"
-    kind, writer = consumers.routed_writer(spark, layout, sink_name, target)
+    kind, writer = consumers.routed_writer(spark, layout, sink_name, target, transport=transport)
     run(writer, f"routed_{kind}")
     if kind == "json":
         return sinks.read_json_lines(spark, target)

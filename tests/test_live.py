@@ -2,7 +2,7 @@
 
 import os
 
-from hazardlake.operators.sinks import http_post_transport
+from hazardlake.operators.delivery import http_post_transport
 from hazardlake.plans import lenient
 from hazardlake.session import read_table
 from hazardlake.sources import feeds

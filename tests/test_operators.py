@@ -349,14 +349,15 @@ def test_cooldown_dense_keys_and_exact_gaps(spark, seed, step, cooldown):
 
 
 def test_payload_delivery_counts_written_and_failed(spark):
+    from hazardlake.operators import delivery
     df = spark.createDataFrame([(f"r{i}",) for i in range(30)], "id string")
-    payloads = sinks.wide_column_payloads(df, "t", skip=("id",))
+    payloads = delivery.wide_column_requests(df, "t")
 
     # made-up transport standing in for a REST endpoint: even rows succeed with 200 or 201
     def fake_post(path, payload):
         n = int(path.rsplit("r", 1)[1])
         return (200 if n % 4 == 0 else 201) if n % 2 == 0 else 503
-    got = sinks.deliver_payloads(payloads, fake_post).first()
+    got = delivery.delivery_counts(delivery.deliver(payloads, fake_post)).first()
     assert (got.written, got.failed) == (15, 15)
 
 

@@ -116,6 +116,7 @@ def test_routed_sink(spark, data_root, name, expect):
 
 
 def test_wide_column_delivery_counts_per_batch(spark, data_root):
+    from hazardlake.operators.delivery import delivery_counts
     from hazardlake.session import job_dir, read_table as read
     from hazardlake.streaming import consumers
 
@@ -126,8 +127,9 @@ def test_wide_column_delivery_counts_per_batch(spark, data_root):
     # made-up transport standing in for the store's REST endpoint: fire rows fail
     def fake_post(path, payload):
         return 201 if "_" not in path.split("/", 1)[1] else 500
-    jobs.run(consumers.delivery_writer(spark, layout, fake_post, f"{root}/deliveries"), "delivery")
-    counts = spark.read.parquet(f"{root}/deliveries").collect()
+    _, writer = consumers.routed_writer(spark, layout, "hbase_rest", f"{root}/deliveries", transport=fake_post)
+    jobs.run(writer, "delivery")
+    counts = delivery_counts(spark.read.parquet(f"{root}/deliveries"), "batch_id").collect()
     events = strict.processed_events(spark, tables)
     fires = events.where("type = 'fire'").count()
     assert sum(r.written for r in counts) == events.count() - fires
