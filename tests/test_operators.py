@@ -348,6 +348,17 @@ def test_cooldown_dense_keys_and_exact_gaps(spark, seed, step, cooldown):
     assert sorted(got) == sorted(expected)
 
 
+@pytest.mark.parametrize("step,cooldown", [(1, 60), (7, 3600)])
+def test_cooldown_splits_a_gapless_key_over_many_tasks(spark, step, cooldown):
+    count = 400_000
+    times = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * step)
+    df = spark.range(count).select(F.lit("fire").alias("event_type"), F.lit("High").alias("severity"), F.col("id").cast("string").alias("id"), times.alias("time"))
+    got = alerts.cooldown(df, cooldown)
+    tasks = got.select("id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(r.id) * step for r in tasks) == _loop_cooldown([k * step for k in range(count)], cooldown)
+    assert len({r.task for r in tasks}) > 1
+
+
 def test_payload_delivery_counts_written_and_failed(spark):
     from hazardlake.operators import delivery
     df = spark.createDataFrame([(f"r{i}",) for i in range(30)], "id string")
