@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.plans import feeds, fires, lenient, storage, strict
+from hazardlake.plans import feeds, fires, lenient, reviews, storage, strict
 from hazardlake.session import build_session
 from hazardlake.streaming import document_store, live
 from hazardlake.streaming import jobs as streams
@@ -27,7 +27,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job runnable from the command line, by name."""
     table: dict[str, Job] = {}
-    for module in (lenient, strict, fires, feeds, storage, streams, live, document_store):
+    for module in (lenient, strict, fires, feeds, storage, reviews, streams, live, document_store):
         for name in getattr(module, "JOBS", ()):
             table[name] = getattr(module, name)
     return table

@@ -48,7 +48,11 @@ def process_quakes(records: DataFrame, gazetteer: DataFrame,
                    max_km: float = geocode.DEFAULT_MAX_KM,
                    locator: geocode.Locator | None = None) -> DataFrame:
     """Quake records -> validated, first valid arrival, graded, located."""
-    firsts = dedup.first_arrival(valid_quakes(records))
+    return grade_quakes(dedup.first_arrival(valid_quakes(records)), locator or geocode.Locator(gazetteer, max_km), processed_time)
+
+
+def grade_quakes(firsts: DataFrame, locator: geocode.Locator, processed_time: Column | None = None) -> DataFrame:
+    """Valid quakes, one per id, as processed events."""
     graded = firsts.withColumns({
         "type": F.lit(events.EARTHQUAKE),
         "processed_time": processed_time if processed_time is not None else F.current_timestamp(),
@@ -56,7 +60,6 @@ def process_quakes(records: DataFrame, gazetteer: DataFrame,
         "country": place_country(F.col("place")),
         "severity": grading.severity(F.col("magnitude"), grading.QUAKE_BANDS),
     })
-    locator = locator or geocode.Locator(gazetteer, max_km)
     located = events.fill_location(locator.locate(graded))
     return events.align_processed(located)
 
@@ -66,13 +69,16 @@ def process_fires(records: DataFrame, gazetteer: DataFrame,
                   max_km: float = geocode.DEFAULT_MAX_KM,
                   locator: geocode.Locator | None = None) -> DataFrame:
     """Fire records -> validated, first valid arrival, graded, located."""
-    firsts = dedup.first_arrival(valid_fires(records))
+    return grade_fires(dedup.first_arrival(valid_fires(records)), locator or geocode.Locator(gazetteer, max_km), processed_time)
+
+
+def grade_fires(firsts: DataFrame, locator: geocode.Locator, processed_time: Column | None = None) -> DataFrame:
+    """Valid fires, one per id, as processed events."""
     graded = firsts.withColumns({
         "type": F.lit(events.FIRE),
         "processed_time": processed_time if processed_time is not None else F.current_timestamp(),
         "severity": grading.severity(F.col("frp"), grading.FIRE_BANDS),
     })
-    locator = locator or geocode.Locator(gazetteer, max_km)
     located = events.fill_location(locator.locate(graded))
     return events.align_processed(located)
 

@@ -135,13 +135,13 @@ def decode_fires(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "kafka_timestamp", "partition", "offset", *keep)
 
 
-def decode_ids(records: DataFrame) -> DataFrame:
-    """``topic``, ``id`` and ``payload_ok`` (the payload is a JSON object,
+def decode_ids(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``topic``, the envelope columns ``keep``, ``id`` and ``payload_ok`` (the payload is a JSON object,
     NaN tokens allowed) of every record, from one parse. Any JSON value fits
     a text field, so the parser flags a record only when it is not an
     object."""
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(payload_text(F.col("value")), schema, {"columnNameOfCorruptRecord": CORRUPT})
-    d = records.select("topic", F.explode(F.array(parsed)).alias("m"))
-    return d.select("topic", F.col("m.id").alias("id"),
+    d = records.select("topic", *keep, F.explode(F.array(parsed)).alias("m"))
+    return d.select("topic", *keep, F.col("m.id").alias("id"),
                     (F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull()).alias("payload_ok"))

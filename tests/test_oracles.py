@@ -5,7 +5,7 @@ from importlib import resources
 
 import pytest
 
-from hazardlake.plans import feeds, fires, lenient, strict
+from hazardlake.plans import feeds, fires, lenient, reviews, strict
 from tests.compare import assert_same_rows
 
 JOBS = {
@@ -31,6 +31,7 @@ JOBS = {
     "fire_rows_backfill": fires.fire_rows_backfill,
     "location_lookup_view": feeds.location_lookup_view,
     "placeholder_quake_coords": lenient.placeholder_quake_coords,
+    "feed_topic_audit": reviews.feed_topic_audit,
 }
 
 
