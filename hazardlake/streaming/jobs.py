@@ -28,6 +28,7 @@ from hazardlake.streaming.processing import (LENIENT_STORED, MARK, PROCESSED_STO
                                              StrictBatch, Topics, UpsertBatch, batch_counts, lenient_updates,
                                              strict_candidates, strict_updates)
 from hazardlake.streaming.progress import ProgressLog
+from hazardlake.streaming.replay import Replay
 
 # The raw collection: every decoded record, broken ones included.
 RAW_COLUMNS = ["partition", "offset", "id", "time", "magnitude", "place", "url", "type", "status",
@@ -113,40 +114,65 @@ def hourly_stats_final_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{layout.root}/hourly_final")
 
 
-def hourly_stats_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running hourly statistics, re-emitted per micro-batch (update mode)."""
-    layout = _lenient_run(spark, tables_dir, "hourly_stats_update_stream")
-    return spark.read.parquet(f"{layout.root}/hourly_updates").withColumnRenamed("batch_id", "update_batch")
+def topic_replay(spark: SparkSession, tables_dir: str, root: str, hours: int, *names: str) -> Replay:
+    return Replay(spark, {name: read_table(spark, tables_dir, name) for name in names}, f"{root}/replay", hours)
 
 
-def late_event_drop(spark: SparkSession, tables_dir: str, delay: str = "2 hours",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Quake records that a stateful operator keeps under a two-hour
-    watermark: each record is its own key, so only rows whose event time
-    is at or behind the watermark are dropped; rows without an event time
-    pass."""
+def hourly_stats_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running hourly statistics: a week of the quake topic arrives at a time,
+    the job resumes after each, and every window that new rows reach is
+    emitted again with its values so far."""
     use_utc(spark)
-    root = job_dir(spark, "late_event_drop")
-    decoded = topics.decode_quakes(table_stream(spark, tables_dir, "quake_messages", max_files_per_trigger))
-    kept = (decoded.where(F.col("id").isNotNull())
-                   .withWatermark("event_time", delay)
-                   .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    run(kept.writeStream.format("parquet").option("path", f"{root}/kept")
-            .option("checkpointLocation", f"{root}/_checkpoints/kept"), "late_event_drop")
-    return spark.read.parquet(f"{root}/kept")
+    root = job_dir(spark, "hourly_stats_update_stream")
+    replay = topic_replay(spark, tables_dir, root, 168, "quake_messages")
+    for _ in replay.release():
+        start_lenient(spark, replay.stream("quake_messages"), f"{root}/job")
+    return spark.read.parquet(f"{root}/job/hourly_updates").withColumnRenamed("batch_id", "update_batch")
+
+
+def timely(records: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Quake records that a stateful operator keeps under a watermark: each
+    record is its own key, so only rows whose event time is at or behind the
+    watermark are dropped; rows without an event time pass."""
+    return (topics.decode_quakes(records).where(F.col("id").isNotNull())
+            .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["partition", "offset"]))
 
 
-def unbounded_dedup_stream(spark: SparkSession, tables_dir: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def first_of_each_id(records: DataFrame) -> DataFrame:
     """Quake dedup on id alone, remembering every id ever seen (no watermark,
     so a returning id is dropped however late it comes)."""
+    return topics.decode_quakes(records).where(F.col("id").isNotNull()).dropDuplicates(["id"])
+
+
+def replayed(spark: SparkSession, replay: Replay, rows: DataFrame, root: str, name: str) -> DataFrame:
+    """What the stream ``rows`` puts out while ``replay`` releases its records span by span."""
+    writer = (rows.writeStream.format("parquet").option("path", f"{root}/rows")
+              .option("checkpointLocation", f"{root}/_checkpoints/rows"))
+    query = run(writer, name, once=False, trigger="0 seconds")
+    try:
+        for _ in replay.release():
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.parquet(f"{root}/rows")
+
+
+def late_event_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quake records arriving twelve hours at a time, without those that come
+    after the two-hour watermark has passed their event time."""
+    use_utc(spark)
+    root = job_dir(spark, "late_event_drop")
+    replay = topic_replay(spark, tables_dir, root, 12, "quake_messages")
+    return replayed(spark, replay, timely(replay.stream("quake_messages")), root, "late_event_drop")
+
+
+def unbounded_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quake records arriving a day at a time, each id once, however late it
+    returns."""
     use_utc(spark)
     root = job_dir(spark, "unbounded_dedup_stream")
-    decoded = topics.decode_quakes(table_stream(spark, tables_dir, "quake_messages", max_files_per_trigger))
-    unique = decoded.where(F.col("id").isNotNull()).dropDuplicates(["id"])
-    run(unique.writeStream.format("parquet").option("path", f"{root}/unique")
-              .option("checkpointLocation", f"{root}/_checkpoints/unique"), "unbounded_dedup")
-    return spark.read.parquet(f"{root}/unique")
+    replay = topic_replay(spark, tables_dir, root, 24, "quake_messages")
+    return replayed(spark, replay, first_of_each_id(replay.stream("quake_messages")), root, "unbounded_dedup")
 
 
 # --- strict hazard job -------------------------------------------------------
@@ -170,13 +196,20 @@ def start_strict(spark: SparkSession, records: Topics, gazetteer: DataFrame, roo
     return layout, run(writer, "strict_processing", once, trigger)
 
 
-def counted_strict_run(spark: SparkSession, records: Topics, gazetteer: DataFrame, root: str) -> DataFrame:
-    """Drain ``records`` through the strict job; rows read, kept and written of
-    every micro-batch, however many there are."""
+def counted_strict_run(spark: SparkSession, records: Topics, gazetteer: DataFrame, root: str,
+                       replay: Replay | None = None) -> DataFrame:
+    """Drain ``records`` through the strict job, span by span if they come from
+    a ``replay``; rows read, kept and written of every micro-batch, however
+    many there are."""
     log = ProgressLog()
     spark.streams.addListener(log)
     try:
-        layout, query = start_strict(spark, records, gazetteer, root)
+        layout, query = start_strict(spark, records, gazetteer, root, once=replay is None, trigger="0 seconds")
+        try:
+            for _ in replay.release() if replay else ():
+                query.processAllAvailable()
+        finally:
+            query.stop()
         progress = log.finished(query)
     finally:
         spark.streams.removeListener(log)
@@ -259,25 +292,29 @@ def event_archive_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows read, kept after validation and written per micro-batch and topic."""
-    gaz = read_table(spark, tables_dir, "gazetteer")
-    return counted_strict_run(spark, both_topics(spark, tables_dir), gaz, job_dir(spark, "stream_batch_counts"))
+    """Rows read, kept after validation and written per micro-batch and topic,
+    while both topics arrive two days at a time."""
+    use_utc(spark)
+    root = job_dir(spark, "stream_batch_counts")
+    replay = topic_replay(spark, tables_dir, root, 48, "quake_messages", "fire_messages")
+    records = replay.stream("quake_messages"), replay.stream("fire_messages")
+    return counted_strict_run(spark, records, read_table(spark, tables_dir, "gazetteer"), f"{root}/job", replay)
 
 
 def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the strict job, stop, and start it again from its checkpoints.
-
-    The second start finds every record already committed, so it adds
-    nothing: the processed events and alerts are those of one run.
-    """
+    """The strict job, stopped and started again from its checkpoints after
+    every two weeks of arrivals; the processed events and alerts are those of
+    one uninterrupted run."""
     use_utc(spark)
     gaz = read_table(spark, tables_dir, "gazetteer")
     rules = read_table(spark, tables_dir, "alert_rules")
     root = job_dir(spark, "restart_from_checkpoint")
-    layout = Layout(root)
-    for _ in range(2):
-        layout, _ = start_strict(spark, both_topics(spark, tables_dir), gaz, root)
-        run(consumers.alerts_writer(spark, layout, rules, f"{root}/alerts"), "hazard_alerts")
+    replay = topic_replay(spark, tables_dir, root, 336, "quake_messages", "fire_messages")
+    layout = Layout(f"{root}/job")
+    for _ in replay.release():
+        records = replay.stream("quake_messages"), replay.stream("fire_messages")
+        start_strict(spark, records, gaz, layout.root)
+        run(consumers.alerts_writer(spark, layout, rules, layout.alerts), "hazard_alerts")
     return stored_events(spark, layout.processed)
 
 

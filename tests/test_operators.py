@@ -325,7 +325,10 @@ def test_late_rows_drop_two_batches_after_new_maximum(spark, scratch_dir):
             offset += 1
         pq.write_table(pa.Table.from_pylist(rows, schema=arrow_schema), f"{folder}/batch{i}.parquet")
         time.sleep(1.1)
-    kept = jobs.late_event_drop(spark, f"{scratch_dir}/landing", max_files_per_trigger=1)
+    timely = jobs.timely(jobs.table_stream(spark, f"{scratch_dir}/landing", "quake_messages", 1))
+    jobs.run(timely.writeStream.format("parquet").option("path", f"{scratch_dir}/kept")
+             .option("checkpointLocation", f"{scratch_dir}/checkpoint"), "timely")
+    kept = spark.read.parquet(f"{scratch_dir}/kept")
     got = sorted(r.time[11:16] for r in kept.collect())
     assert got == ["01:00", "02:00", "10:00", "10:01"]
 

@@ -170,8 +170,11 @@ def test_retried_micro_batch_changes_no_collection(spark, data_root):
 
 
 def test_update_mode_rows_match_batch_windows(spark, data_root):
+    from hazardlake.session import job_dir
+
     tables = os.path.join(data_root, "sf0.001")
-    updates = jobs.hourly_stats_update_stream(spark, tables).drop("update_batch")
+    layout = jobs.start_lenient(spark, jobs.table_stream(spark, tables, "quake_messages"), job_dir(spark, "updates"))
+    updates = spark.read.parquet(f"{layout.root}/hourly_updates").drop("batch_id")
     assert rows(updates) == rows(lenient.hourly_place_stats(spark, tables))
 
 
