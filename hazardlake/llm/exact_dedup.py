@@ -151,6 +151,7 @@ def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # An id shared by kept and dropped rows: decide these few rows by their texts.
     stays = found.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
     lowered = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    unsure = docs.join(mixed, docs[doc_id].eqNullSafe(mixed["_id"]), "left_semi").withColumn("_key", F.sha2(lowered, 256))
-    chosen = unsure.dropDuplicates([doc_id, "_key"])
-    return rest.unionByName(chosen.join(stays, chosen[doc_id].eqNullSafe(stays["_id"]) & (chosen["_key"] == stays["_sha"]), "left_semi").drop("_key"))
+    key = "_" + max(docs.columns, key=len)  # a name that no column has
+    unsure = docs.join(mixed, docs[doc_id].eqNullSafe(mixed["_id"]), "left_semi").withColumn(key, F.sha2(lowered, 256))
+    chosen = unsure.dropDuplicates([doc_id, key])
+    return rest.unionByName(chosen.join(stays, chosen[doc_id].eqNullSafe(stays["_id"]) & (chosen[key] == stays["_sha"]), "left_semi").drop(key))

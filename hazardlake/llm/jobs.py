@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; learned from two of three folds of the labelled ones."""
     docs = read(spark, tables_dir, "documents")
     dictionaries = languages.learn_dictionaries(docs.where(outside_fold(docs["doc_id"], 3, 1)))
-    found = languages.identify(docs.select("doc_id", "text"), dictionaries)
+    found = languages.identify(docs.select("doc_id", "text"), dictionaries, min_margin=languages.LEAST_MARGIN)
     return found.select("doc_id", (~outside_fold(found["doc_id"], 3, 1)).alias("held_out"), "lang_pred", "score", "margin", "accepted")
 
 

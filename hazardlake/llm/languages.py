@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 
 from hazardlake.llm.tables import bounded_sample
 
+# Share of bytes that the best language's dictionary must save against the
+# runner-up; texts in a language that none teaches mostly save less.
+LEAST_MARGIN = 0.03
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 NOT_WORDS = bytes(c for c in range(128) if not (chr(c).islower() or chr(c).isspace()))

@@ -219,5 +219,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document left of each group of near-duplicates."""
     found = near_duplicates(docs, doc_id, text, words, percent)
-    dropped = found.groupBy(F.col("doc_id").alias("_id")).agg(F.bool_or("kept").alias("_kept")).where("not _kept")
-    return docs.join(keep(dropped, "near_dropped"), docs[doc_id] == F.col("_id"), "left_anti")
+    dropped = found.groupBy(F.col("doc_id").alias("id")).agg(F.bool_or("kept").alias("kept")).where("not kept")
+    dropped = keep(dropped, "near_dropped")
+    return docs.join(dropped, docs[doc_id] == dropped["id"], "left_anti")

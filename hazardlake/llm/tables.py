@@ -31,13 +31,17 @@ def outside_fold(doc_id: Column, folds: int, held_out: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, by: str, text: str, per_group: int) -> DataFrame:
-    """At most ``per_group`` rows of each value of ``by``, spread by text hash.
+    """Distinct texts of each value of ``by``: all of them up to ``per_group``
+    rows, else at most ``per_group``, spread by text hash.
 
     Each (group, slot) keeps the row with the smallest hash. Only the hashes
     are aggregated (with a partial step before the shuffle), never the texts.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(text)).withColumn("_slot", F.pmod(F.xxhash64(F.lit(7), text), F.lit(per_group)))
+    sizes = rows.groupBy(F.col(by).alias("_group")).agg((F.count("*") > per_group).alias("_large"))
+    slot = F.when(F.col("_large"), F.pmod(F.xxhash64(F.lit(7), text), F.lit(per_group))).otherwise(F.xxhash64(text))
+    # One row per group: few, as is each group's number of slots.
+    hashed = (rows.join(F.broadcast(sizes), F.col(by) == F.col("_group"))
+              .select(F.col(by), F.col(text), F.xxhash64(text).alias("_hash"), slot.alias("_slot")))
     chosen = hashed.groupBy(F.col(by).alias("_by"), F.col("_slot").alias("_s")).agg(F.min("_hash").alias("_h"))
-    # One row per group and slot: small whatever the size of the input.
     hit = (F.col(by) == F.col("_by")) & (F.col("_slot") == F.col("_s")) & (F.col("_hash") == F.col("_h"))
     return hashed.join(F.broadcast(chosen), hit).groupBy("_by", "_s").agg(F.first(text).alias(text)).select(F.col("_by").alias(by), text)

@@ -1,11 +1,12 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words become symbols: insult, threat, target, negation, reported speech or
-none. One small transducer per concern reads the symbols of a clause; their
-composition reads them once and names the kind of clause that an insult or a
-threat stands in (aimed at someone, denied, reported). Kinds are counted over
-the whole text and weighted. Insults are word beginnings that labelled texts
-teach, and so are the weights.
+plain word. One small transducer per concern reads the symbols of a clause;
+their composition reads them once and names what the clause does with its
+insults and threats: aim them at someone, deny them, report them. Each of
+these weighs the clause, and nothing but weighed clauses makes up a text's
+score. Insults are word beginnings that labelled texts teach, and so is what
+the sum of the clauses means for a text.
 """
 
 from __future__ import annotations
@@ -61,15 +62,32 @@ def once(symbol: str) -> Transducer:
     return Transducer({(0, symbol): 1}, [(), (symbol,)])
 
 
-# An insult is denied or reported only by a word before it.
-DENIED = Transducer({(0, "negation"): 1, (1, "insult"): 2, (1, "threat"): 2}, [(), (), ("denied",)])
-REPORTED = Transducer({(0, "report"): 1, (1, "insult"): 2, (1, "threat"): 2}, [(), (), ("reported",)])
-GRAMMAR = once("threat") @ once("target") @ DENIED @ REPORTED
-KINDS = ("insult", "threat", "target", "denied", "reported")
+def after(symbol: str, name: str, reach: int | None = None) -> Transducer:
+    """Notes an insult or threat that follows ``symbol``, at most ``reach`` plain words later."""
+    last = 2 if reach is None else reach + 2
+    moves = {(0, symbol): 1, **{(k, s): last for k in range(1, last) for s in ("insult", "threat")}}
+    if reach is not None:
+        moves |= {(k, "word"): k + 1 if k <= reach - 1 else 0 for k in range(1, last)}
+        moves |= {(k, symbol): 1 for k in range(1, last)}
+    return Transducer(moves, [()] * last + [(name,)])
+
+
+# "not a fool", "never was a fool" deny; "she wrote that he is a fool" reports.
+GRAMMAR = once("threat") @ once("target") @ after("negation", "denied", reach=3) @ after("report", "reported")
+# What a clause counts for; a threat counts only if it is aimed at someone.
+AIMED, DENIED, REPORTED, THREAT = 1.5, 0.2, 0.4, 4.0
+
+
+def clause_weight(symbols: list[str], insults: float) -> float:
+    """The clause's insults (their summed log odds) and threats, weighed by its path through the grammar."""
+    kinds = GRAMMAR.read(symbols)
+    aimed = "target" in kinds
+    value = insults + THREAT * ("threat" in kinds and aimed)
+    return value * (AIMED if aimed else 1) * (DENIED if "denied" in kinds else 1) * (REPORTED if "reported" in kinds else 1)
 
 
 class Scorer:
-    """Counts the kinds of matched clauses of a text, and weighs them."""
+    """Sums the weighed clauses of a text and turns them into a score."""
 
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
@@ -77,21 +95,15 @@ class Scorer:
         for word in {*stems, *THREATS}:
             self.sought.add_word(word, len(word))
         self.sought.make_automaton()
-        self.weights = np.zeros(len(KINDS) + 4)
+        self.weights = np.zeros(4)
 
     def stem(self, word: str) -> str | None:
         return next((word[:n] for n in STEMS if word[:n] in self.stems), None)
 
-    def symbol(self, word: str) -> str:
-        return "insult" if self.stem(word) else SYMBOLS.get(word, "")
-
     def counts(self, text: str | None) -> np.ndarray:
-        """Matched clauses by kind, the text's length, insults, and their summed
-        stem weights, on a log scale; and a constant."""
-        found = np.zeros(len(self.weights))
-        found[-1] = 1
+        """On a log scale the sum of all clauses, their heaviest and the text's length; and a constant."""
         lower = (text or "").lower()
-        done = 0
+        done, total, heaviest = 0, 0.0, 0.0
         for end, length in self.sought.iter(lower) if len(self.sought) else ():
             start = end + 1 - length
             if start < done or start and lower[start - 1].isalpha():
@@ -100,25 +112,22 @@ class Scorer:
             low = max(lower.rfind(c, done, start) for c in ".!?;:\n") + 1 or done
             stop = CLAUSE_END.search(lower, end + 1)
             done = stop.end() if stop else len(lower)
-            words = WORD.findall(lower, low, done)
-            symbols = [s for s in map(self.symbol, words) if s]
-            insults = [s for s in map(self.stem, words) if s]
-            if insults or "threat" in symbols:
-                kinds = GRAMMAR.read(symbols)
-                for k, kind in enumerate(KINDS):
-                    found[k] += kind in kinds or kind == "insult" and bool(insults)
-                found[-3] += len(insults)
-                found[-2] += sum(self.stems[w] for w in insults)
-        found[-4] = len(lower)
-        found[:-1] = np.log1p(found[:-1])
-        return found
+            symbols, insults = [], 0.0
+            for word in WORD.findall(lower, low, done):
+                stem = self.stem(word)
+                insults += self.stems[stem] if stem else 0
+                symbols.append("insult" if stem else SYMBOLS.get(word, "word"))
+            weight = clause_weight(symbols, insults)
+            total, heaviest = total + weight, max(heaviest, weight)
+        return np.array([np.log1p(total), np.log1p(heaviest), np.log1p(len(lower)), 1.0])
 
     def __call__(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.counts(text) @ self.weights, -30, 30))))
 
 
 def learn_stems(sample: DataFrame, least_odds: float = 2.0, most_stems: int = 5000) -> dict[str, float]:
-    """Word beginnings that mark toxic texts, with their log odds. ``sample``: text, toxic (0 or 1)."""
+    """Word beginnings that mark toxic texts, with their log odds: at most ``most_stems``,
+    those in most toxic texts. ``sample``: text, toxic (0 or 1)."""
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
