@@ -13,15 +13,14 @@ from hazardlake.llm import decontaminate, exact_dedup, languages, near_dedup, pi
 from hazardlake.llm.jobs import vocabulary
 from hazardlake.llm.tables import keep, read
 
-# Share of bytes that the best language's dictionary must save against the
-# runner-up; texts in a language that none teaches mostly save less.
-LEAST_MARGIN = 0.03
-
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; the rest goes."""
-    found = languages.identify(docs, languages.learn_dictionaries(docs), min_margin=LEAST_MARGIN)
-    return found.where("accepted").select(*docs.columns)
+    # Numbered names keep the documents' columns apart from the findings.
+    names = {column: f"column_{k}" for k, column in enumerate(docs.columns)}
+    found = languages.identify(docs.toDF(*names.values()), languages.learn_dictionaries(docs), text=names["text"],
+                               min_margin=languages.LEAST_MARGIN)
+    return found.where("accepted").select(*[found[number].alias(column) for column, number in names.items()])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
