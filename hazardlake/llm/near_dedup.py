@@ -8,15 +8,17 @@ sets decide.
 No list is paired out. A text enters only the lists of its rarest values, as
 many as a true partner cannot all miss. In a list of up to ``SHORT`` texts the
 sketches choose the pairs worth checking; a longer list joins its texts into
-one group without pairing them. Groups are then compared on full sets, block
-against block, and each comparison returns only links that join what was still
-apart, so the output stays below the number of texts.
+one group. Such a group is first compared on wider sketches alone, and falls
+apart where no two of them are alike enough, as with texts that only share a
+common paragraph. What is left of the groups is compared on full sets,
+block against block, and each comparison returns only links that join what was
+still apart, so the output stays below the number of texts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ from hazardlake.llm.tables import keep
 from hazardlake.llm.textbytes import Words, flat, mix, shingles, slices
 
 SKETCH = 32
+WIDE = 128           # sketches that decide what a large group consists of
 SHORT = 64
-BLOCK = 128
+BLOCK = 128          # texts compared together on full sets
+SKETCH_BLOCK = 1024  # and on sketches
 MISS = 1e-6  # accepted chance that a true link escapes the sketches
 
 
@@ -49,7 +53,7 @@ def least_shared(size: int, threshold: float, sketch: int = SKETCH) -> int:
     return max(1, k - 1)
 
 
-def shingle_sets(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, doc_id: str, text: str, words: int, sketch: int = SKETCH) -> DataFrame:
     """doc_id, n_shingles, two sums that stand for the whole set, and the sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Words()
@@ -61,7 +65,7 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFra
                 sizes.append(len(found))
                 sums.append(found.sum(dtype=np.uint64))
                 others.append(mix(found + np.uint64(1)).sum(dtype=np.uint64))
-                sketches.append(found[:SKETCH].view(np.int64))
+                sketches.append(found[:sketch].view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()),
                 pa.array(np.array(sums, np.uint64).view(np.int64)), pa.array(np.array(others, np.uint64).view(np.int64)),
@@ -105,26 +109,10 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     return stars.union(pairs)
 
 
-def joined(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
-    """Links (positions in ``sets``) that join sets with 100 x intersection >= percent x union.
-
-    With ``split``, only sets before it are compared with those from it on.
-    Links inside what is already joined are left out.
-    """
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets share."""
     sizes = np.array([len(s) for s in sets])
-    root = list(range(len(sets)))
-
-    def top(k: int) -> int:
-        while root[k] != k:
-            root[k] = root[root[k]]
-            k = root[k]
-        return k
-
-    found = []
-    if len(sets) == 2:
-        both = len(np.intersect1d(*sets, assume_unique=True))
-        return [(0, 1)] if 100 * both >= percent * (sizes.sum() - both) else []
-    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # Only shared values can meet; columns go through in slices of bounded size.
     place = np.cumsum(count > 1) - 1
     rows = np.repeat(np.arange(len(sets)), sizes)
@@ -139,10 +127,26 @@ def joined(sets: list[np.ndarray], percent: int, split: int | None = None) -> li
         held = np.zeros((len(sets), width), np.float32)
         held[rows[a:b], column[a:b] - low] = 1
         both += held @ held.T
-    both = both.astype(np.int64)
-    alike = np.triu(100 * both >= percent * (sizes[:, None] + sizes[None, :] - both), 1)
+    return both.astype(np.int64)
+
+
+def spanning(alike: np.ndarray, split: int | None) -> list[tuple[int, int]]:
+    """Links of the upper half of ``alike``, less those inside what is already joined.
+
+    With ``split``, only rows before it are linked with columns from it on.
+    """
+    alike = np.triu(alike, 1)
     if split is not None:
         alike[:split, :split] = alike[split:, split:] = False
+    root = list(range(len(alike)))
+
+    def top(k: int) -> int:
+        while root[k] != k:
+            root[k] = root[root[k]]
+            k = root[k]
+        return k
+
+    found = []
     for a, b in zip(*np.nonzero(alike)):
         x, y = top(a), top(b)
         if x != y:
@@ -151,45 +155,100 @@ def joined(sets: list[np.ndarray], percent: int, split: int | None = None) -> li
     return found
 
 
-def confirmed_links(docs: DataFrame, doc_id: str, text: str, words: int, percent: int, groups: DataFrame) -> DataFrame:
-    """Links between the texts of each group of ``groups`` (node, root), on full sets."""
+def joined(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
+    """Links (positions in ``sets``) that join sets with 100 x intersection >= percent x union."""
+    sizes = np.array([len(s) for s in sets])
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return [(0, 1)] if 100 * both >= percent * (sizes.sum() - both) else []
+    both = shared_counts(sets)
+    return spanning(100 * both >= percent * (sizes[:, None] + sizes[None, :] - both), split)
+
+
+def in_blocks(members: DataFrame, groups: DataFrame, block: int, content: str,
+              read: Callable[[pa.RecordBatch], Iterator], link: Callable[[list, int | None], list[tuple[int, int]]]) -> DataFrame:
+    """Links that ``link`` finds between the members (node, ``content``) of each group of ``groups`` (node, root).
+
+    A group is dealt into blocks of about ``block`` members; each block meets
+    itself and every other one of its group once. ``read`` turns a batch into
+    what ``link`` compares, one item per row.
+    """
     sized = groups.groupBy("root").agg(F.count("*").alias("texts"))
-    blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("texts") / block).cast("int")
     placed = keep(groups.join(keep(sized, "group_sizes"), "root").select(
         "node", "root", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own")), "group_blocks")
-    members = docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")).join(placed, "node")
-    # Each block meets itself and every other block of its group once.
     meets = F.expr("transform(sequence(0, blocks - 1), other -> struct(least(own, other) as low, greatest(own, other) as high))")
-    spread = members.select("node", "text", "root", "own", F.explode(meets).alias("at")).select("node", "text", "root", "own", "at.low", "at.high")
+    spread = (members.join(placed, "node").select("node", content, "root", "own", F.explode(meets).alias("at"))
+              .select("node", content, "root", "own", "at.low", "at.high"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = Words()
-        key, nodes, owns, sets = None, [], [], []
+        key, nodes, owns, items = None, [], [], []
 
         def links():
-            if len(sets) > 1 and (key[1] == key[2] or len(set(owns)) == 2):
-                split = None if key[1] == key[2] else owns.index(key[2])
-                found = joined(sets, percent, split)
+            if len(items) > 1 and (key[1] == key[2] or len(set(owns)) == 2):
+                found = link(items, None if key[1] == key[2] else owns.index(key[2]))
                 if found:
                     a, b = zip(*found)
                     yield pa.RecordBatch.from_pydict({"a": pa.array([nodes[k] for k in a], pa.int64()), "b": pa.array([nodes[k] for k in b], pa.int64())})
 
-        for batch in slices(batches, "text"):
-            hashes, _, _, first = finder.of(*flat(batch.column("text")))
-            columns = [batch.column(c).to_pylist() for c in ("root", "low", "high", "node", "own")]
-            for k, (root, low, high, node, own) in enumerate(zip(*columns)):
-                if (root, low, high) != key:
-                    yield from links()
-                    key, nodes, owns, sets = (root, low, high), [], [], []
-                nodes.append(node)
-                owns.append(own)
-                sets.append(shingles(hashes[first[k]:first[k + 1]], words))
+        for batch in batches:
+            for part, contents in read(batch):
+                columns = [part.column(c).to_pylist() for c in ("root", "low", "high", "node", "own")]
+                for root, low, high, node, own, item in zip(*columns, contents):
+                    if (root, low, high) != key:
+                        yield from links()
+                        key, nodes, owns, items = (root, low, high), [], [], []
+                    nodes.append(node)
+                    owns.append(own)
+                    items.append(item)
         yield from links()
 
     together = spread.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "own", "node")
     return together.mapInArrow(compare, "a long, b long")
 
 
+def supported_groups(docs: DataFrame, doc_id: str, text: str, words: int, percent: int, groups: DataFrame) -> DataFrame:
+    """The groups (node, root), those of more than ``SHORT`` texts split where wide sketches hold nothing together."""
+    threshold = percent / 100
+    # Of the larger set's sketch at least this share is expected to be shared, by whole percent; rows are sketch sizes.
+    fewest = np.array([[least_shared(n, p / 100, WIDE) if p >= percent else 0 for p in range(101)] for n in range(WIDE + 1)])
+
+    def read(batch: pa.RecordBatch) -> Iterator:
+        sketches = batch.column("found").field("sketch")
+        values, ends = sketches.flatten().to_numpy(), sketches.offsets.to_numpy()
+        yield batch, zip(batch.column("found").field("n_shingles").to_pylist(), np.split(values, ends[1:-1] - ends[0]))
+
+    def link(found: list[tuple[int, np.ndarray]], split: int | None) -> list[tuple[int, int]]:
+        sizes = np.array([n for n, _ in found])
+        larger = np.maximum(sizes[:, None], sizes[None, :])
+        share = np.floor(100 * threshold / (1 + threshold) * (sizes[:, None] + sizes[None, :]) / larger + 1e-9).astype(int)
+        enough = shared_counts([s for _, s in found]) >= fewest[np.minimum(larger, WIDE), np.minimum(share, 100)]
+        return spanning(enough & (share >= percent), split)
+
+    sized = keep(groups.groupBy("root").agg((F.count("*") > SHORT).alias("long")), "long_groups")
+    marked = keep(groups.join(sized, "root"), "marked_groups")
+    long = marked.where("long").select("node", "root")
+    members = docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")).join(long, "node", "left_semi")
+    wide = shingle_sets(members, "node", "text", words, WIDE).select(F.col("doc_id").alias("node"), F.struct("n_shingles", "sketch").alias("found"))
+    links = in_blocks(keep(wide, "wide_sketches"), long, SKETCH_BLOCK, "found", read, link)
+    return marked.where("not long").select("node", "root").unionByName(components(links))
+
+
+def confirmed_links(docs: DataFrame, doc_id: str, text: str, words: int, percent: int, groups: DataFrame) -> DataFrame:
+    """Links between the texts of each group of ``groups`` (node, root), on full sets."""
+    finder = []
+
+    def read(batch: pa.RecordBatch) -> Iterator:
+        if not finder:
+            finder.append(Words())
+        for part in slices([batch], "text"):
+            hashes, _, _, first = finder[0].of(*flat(part.column("text")))
+            yield part, (shingles(hashes[low:high], words) for low, high in zip(first[:-1], first[1:]))
+
+    members = docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text"))
+    return in_blocks(members, groups, BLOCK, "text", read, lambda sets, split: joined(sets, percent, split))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -205,6 +264,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     full = sets.where("n_shingles > 0 and doc_id is not null")
     different = keep(full.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch")), "different_sets")
     groups = components(candidate_links(different, percent / 100))
+    groups = supported_groups(docs, doc_id, text, words, percent, groups)
     links = confirmed_links(docs, doc_id, text, words, percent, groups)
     joined_sets = keep(components(links), "joined_sets")
     labelled = different.join(joined_sets, "node", "left").select(*same, "node", F.coalesce("root", "node").alias("root"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hazardlake.llm import toxicity
+from hazardlake.llm import near_dedup, toxicity
 from hazardlake.llm.tables import bounded_sample
 from tests.llm.test_texts import invented
 
@@ -63,3 +63,20 @@ def test_samples_hold_all_rows_of_small_groups(spark):
     rows = spark.range(900).select(F.when(F.col("id") < 100, "few").otherwise("many").alias("g"), F.col("id").cast("string").alias("t"))
     found = {r.g: r["count"] for r in bounded_sample(rows, "g", "t", 200).groupBy("g").count().collect()}
     assert found["few"] == 100 and 150 < found["many"] <= 200
+
+
+def test_common_paragraphs_hold_no_unlike_documents_together(spark):
+    """Made-up pages with shared paragraphs: unlike ones leave the groups before any full text is read."""
+    draw = random.Random(4)
+    common = [invented(10_000 + k, 60) for k in range(20)]
+    pages = [" ".join([*draw.sample(common, 3), invented(k, 90)]) for k in range(500)]
+    pages += [pages[k] + f" copy{n}" for k in range(3) for n in range(90)]  # three groups of near copies
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").repartition(4)
+    sets = near_dedup.shingle_sets(docs, "doc_id", "text", 5).withColumnRenamed("doc_id", "node")
+    joined = near_dedup.components(near_dedup.candidate_links(sets, 0.8))
+    assert joined.groupBy("root").count().agg(F.max("count")).first()[0] > 400
+    sizes = sorted(r["count"] for r in near_dedup.supported_groups(docs, "doc_id", "text", 5, 80, joined).groupBy("root").count().collect())
+    assert sizes[-3:] == [91, 91, 91] and sum(sizes[:-3]) < 50
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert all(found[500 + 90 * k + n] == found[k] == k for k in range(3) for n in range(90))
+    assert len(set(found.values())) == 500
