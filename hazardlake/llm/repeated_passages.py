@@ -5,26 +5,31 @@ place too. Equal passages hold equal anchors: of the half-length runs inside a
 passage, the one with the smallest hash. So only passages whose anchor repeats
 need a look. They are told apart in blocks of neighbours around the anchor: a
 block whose common core is unique repeats nowhere, one whose whole extent
-always recurs repeats throughout, and only blocks in between are resolved
-passage by passage. All comparisons are counts by fingerprint, summed up before
-the shuffle, so a passage in any number of documents costs one row per task.
+always recurs repeats throughout. Those are counts by fingerprint, summed up
+before the shuffle, so a passage in any number of documents costs one row per
+task. The stretches of text in between are brought together by anchor, each
+distinct one once, and their suffixes are sorted: a passage repeats if a
+neighbour in that order shares all of its bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.llm.suffix_order import common_prefixes, room, suffix_order
 from hazardlake.llm.tables import keep
 from hazardlake.llm.textbytes import BASE, GOLDEN, _powers, mix
 
 NEAR = 16  # passages per block
 PIECE = 1 << 19  # passages looked at together, which bounds memory in long texts
+SHARD = 1 << 22  # bytes whose suffixes are sorted together; one anchor's stretches always are
 CODES = mix((np.arange(256, dtype=np.uint64) + np.uint64(11)) * GOLDEN)
 
 
@@ -86,6 +91,55 @@ def _batch(columns: list[list], schema: list[tuple[str, pa.DataType]]) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c) if c else [], t) for c, (_, t) in zip(columns, schema)], names=[n for n, _ in schema])
 
 
+def _shared_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Runs of passages that occur twice or more in stretches with one anchor.
+
+    Stretches arrive sorted by anchor and are sorted out in shards of whole groups.
+    """
+    shard: list[tuple] = []
+    group: list[tuple] = []
+    size = 0
+    for print_, digest, times, held in (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("print", "digest", "times", "held")))):
+        if group and group[0][0] != print_:
+            if len(group) > 1:  # a group of one has nothing to be compared with
+                shard += group
+                size += sum(len(g[3]) for g in group)
+            elif group[0][2] > 1:
+                yield _runs([group[0][1]], [0], [len(group[0][3]) - length + 1])
+            group = []
+            if size > SHARD:
+                yield _sort_shard(shard, length)
+                shard, size = [], 0
+        group.append((print_, digest, times, held))
+    if shard or group:
+        yield _sort_shard(shard + group, length)
+
+
+def _runs(digests: list, low, high) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["digest", "low", "high"])
+
+
+def _sort_shard(shard: list[tuple], length: int) -> pa.RecordBatch:
+    """Passages with a neighbour among the sorted suffixes that shares all their bytes."""
+    begins = np.cumsum([0, *(len(row[3]) + 1 for row in shard)])
+    text = room(int(begins[-1]) + 1, np.int16)
+    for begin, (_, _, times, held) in zip(begins, shard):  # bytes from 2 on, 1 between stretches, 0 at the end
+        text[begin:begin + len(held)] = np.frombuffer(held, np.uint8)
+        text[begin:begin + len(held)] += 2
+        text[begin + len(held)] = 1
+    before, shared = common_prefixes(text, suffix_order(text))
+    alike = np.flatnonzero(shared >= length)
+    gone = room(len(text) + 1, bool)
+    gone[alike] = gone[before[alike]] = True
+    for begin, end, (_, _, times, _) in zip(begins, begins[1:], shard):
+        gone[begin:end] |= times > 1
+        gone[max(begin, end - length):end] = False  # starts too close to the end of their stretch
+    edges = np.flatnonzero(np.diff(gone, prepend=False))
+    low, high = edges[::2], edges[1::2]
+    own = np.searchsorted(begins, low, "right") - 1
+    return _runs([shard[k][1] for k in own], low - begins[own], high - begins[own])
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
 
@@ -152,28 +206,44 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         starts = (last[:, None] - np.arange(NEAR)).ravel()
         return np.unique(starts[(starts >= 0) & (starts < passages.count)])
 
-    def to_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, value, found in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "open"))):
-                own = [passages.prints(inside(found, offset, passages), length).view(np.int64) for offset, passages in pieces(value, length)]
-                own = np.unique(np.concatenate(own))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), key)), pa.array(own)], names=["key", "print"])
-
-    opened = keep(texts.join(listed(judged.where("not whole"), "open"), "key").select("key", "text", "open").mapInArrow(to_passages, "key long, print long"), "open_passages")
-    again = keep(opened.groupBy("print").count().where("count > 1").select("print"), "repeated_passages")
-    single = opened.join(again, "print").groupBy("key").agg(F.collect_list("print").alias("single"))
+                data, rows = value.encode(), []
+                for offset, passages in pieces(value, length):
+                    starts = inside(found, offset, passages)
+                    if not len(starts):
+                        continue
+                    anchor = passages.anchor[starts]
+                    cuts = np.flatnonzero((np.diff(starts) != 1) | (np.diff(anchor) != 0)) + 1
+                    for low, high in zip([0, *cuts], [*cuts, len(starts)]):
+                        held = data[offset + starts[low]:offset + starts[high - 1] + length]
+                        rows.append((key, offset, int(starts[low]), int(passages.anchor_print[starts[low]]), hashlib.sha256(held).digest(), held))
+                for at in range(0, len(rows), 4096):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[at:at + 4096])], names=["key", "offset", "start", "print", "digest", "held"])
+
+    stretches = keep(texts.join(listed(judged.where("not whole"), "open"), "key").select("key", "text", "open")
+                     .mapInArrow(to_stretches, "key long, offset long, start long, print long, digest binary, held binary"), "open_stretches")
+    # Equal passages have equal anchors, so all that may be equal meet in one shard.
+    sorted_out = (stretches.groupBy("print", "digest").agg(F.count("*").alias("times"), F.first("held").alias("held"))
+                  .repartition("print").sortWithinPartitions("print")
+                  .mapInArrow(partial(_shared_runs, length=length), "digest binary, low long, high long"))
+    again = (stretches.select("key", "offset", "start", "digest").join(keep(sorted_out, "shared_runs"), "digest")
+             .select("key", "offset", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
+    single = again.groupBy("key").agg(F.collect_list(F.struct("offset", "low", "high")).alias("single"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, value, prints, count, found, single in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "prints", "rows", "found", "single"))):
                 data = np.frombuffer(value.encode(), np.uint8)
-                starts, marks, known = [], [], [np.asarray(single or [], np.int64)]
+                starts, marks, known = [], [], []
                 for offset, passages in pieces(value, length):
                     which = candidates(passages, prints)
                     starts.append(which + offset)
                     marks.append(passages.prints(which, length).view(np.int64))
-                    known.append(passages.prints(inside(found, offset, passages), length).view(np.int64))
+                    runs = [np.arange(r["low"], r["high"]) for r in single or [] if r["offset"] == offset]
+                    known.append(passages.prints(np.concatenate([inside(found, offset, passages), *runs]), length).view(np.int64))
                 starts, marks = np.concatenate(starts), np.concatenate(marks)
                 _, back, times = np.unique(marks, return_inverse=True, return_counts=True)
                 gone = starts[(count > 1) | (times[back] > 1) | np.isin(marks, np.concatenate(known))]
