@@ -101,11 +101,12 @@ def _shared_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     size = 0
     for print_, digest, times, held in (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("print", "digest", "times", "held")))):
         if group and group[0][0] != print_:
-            if len(group) > 1:  # a group of one has nothing to be compared with
+            known = [g for g in group if g[2] > 1]
+            if len(known) == len(group):  # each stretch repeats as a whole
+                yield _runs([g[1] for g in group], [0] * len(group), [len(g[3]) - length + 1 for g in group])
+            elif len(group) > 1:  # a single stretch has nothing to be compared with
                 shard += group
                 size += sum(len(g[3]) for g in group)
-            elif group[0][2] > 1:
-                yield _runs([group[0][1]], [0], [len(group[0][3]) - length + 1])
             group = []
             if size > SHARD:
                 yield _sort_shard(shard, length)
@@ -225,8 +226,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     stretches = keep(texts.join(listed(judged.where("not whole"), "open"), "key").select("key", "text", "open")
                      .mapInArrow(to_stretches, "key long, offset long, start long, print long, digest binary, held binary"), "open_stretches")
     # Equal passages have equal anchors, so all that may be equal meet in one shard.
+    held = stretches.agg(F.sum(F.length("held"))).first()[0] or 0
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, held // SHARD)
     sorted_out = (stretches.groupBy("print", "digest").agg(F.count("*").alias("times"), F.first("held").alias("held"))
-                  .repartition("print").sortWithinPartitions("print")
+                  .repartition(shards, "print").sortWithinPartitions("print")
                   .mapInArrow(partial(_shared_runs, length=length), "digest binary, low long, high long"))
     again = (stretches.select("key", "offset", "start", "digest").join(keep(sorted_out, "shared_runs"), "digest")
              .select("key", "offset", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
