@@ -49,18 +49,24 @@ def read_fire_csv(spark: SparkSession, path: str, stream: bool = False,
     other columns are left out and missing ones are null, but a file without
     an ``frp`` column gets frp ``0``. Empty cells are null. The feed quotes no
     cells, so a comma always separates.
+
+    Names are looked up once per file. Lines are split inside a one-element
+    ``explode``, below which no later filter can be pushed, so each line is
+    split once however many fields the filters use.
     """
     reader = spark.readStream if stream else spark.read
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.text(path, wholetext=True).select(_file_name().alias("snapshot"), F.split("value", r"\r?\n").alias("lines"))
     header = F.transform(F.split(F.ltrim(F.element_at("lines", 1), F.lit("\ufeff")), ","), F.trim)
-    lines = (files.withColumn("header", header).select("snapshot", "header", F.posexplode("lines").alias("pos", "line"))
-             .where((F.col("pos") > 0) & (F.col("line") != "")).withColumn("cells", F.split("line", ",")))
+    files = files.withColumn("header", header).withColumn("places", F.array(*[F.array_position("header", c).cast("int") for c in FIRE_FIELDS]))
+    lines = (files.select("snapshot", "places", F.posexplode("lines").alias("pos", "line"))
+             .where((F.col("pos") > 0) & (F.col("line") != ""))
+             .select("snapshot", "places", "pos", F.explode(F.array(F.split("line", ","))).alias("cells")))
 
     def cell(name: str) -> Column:
-        place = F.array_position("header", name)
-        value = F.when(place > 0, F.nullif(F.get("cells", (place - 1).cast("int")), F.lit("")))
+        place = F.get("places", F.lit(FIRE_FIELDS.index(name)))
+        value = F.when(place > 0, F.nullif(F.get("cells", place - 1), F.lit("")))
         return F.when(place == 0, F.lit("0")).otherwise(value) if name == "frp" else value
 
     return lines.select(*[cell(c).alias(c) for c in FIRE_FIELDS], "snapshot", (F.col("pos") + 1).alias("line_no"))

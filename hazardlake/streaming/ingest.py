@@ -65,5 +65,5 @@ def fire_feed_messages(spark: SparkSession, landing: str, gazetteer: DataFrame,
     lines = fire_rows.with_acquisition(
         feeds.read_fire_csv(spark, landing, stream=True, max_files_per_trigger=max_files_per_trigger))
     at: Column = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
-    kept = fire_rows.recent(lines.where(fire_rows.passes_line_rules(lines)), at, minutes)
-    return fire_rows.to_messages(kept, gazetteer, max_km)
+    recent = fire_rows.recent(lines, at, minutes)
+    return fire_rows.to_messages(recent.where(fire_rows.passes_line_rules(recent)), gazetteer, max_km)

@@ -2,6 +2,7 @@
 
 import os
 
+from hazardlake.operators import fire_rows
 from hazardlake.operators.delivery import http_post_transport
 from hazardlake.plans import lenient
 from hazardlake.session import read_table
@@ -54,5 +55,14 @@ def test_fire_fields_are_found_by_name(spark, scratch_dir):
     assert sorted(map(tuple, rows), key=str) == [("a.csv", 2, "2.5", "1.5", "7", None), ("a.csv", 4, None, "3", None, None), ("b.csv", 2, "8", "9", "0", None)]
 
 
+def test_fire_lines_are_split_once_whatever_is_filtered(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.csv", "w") as f:
+        f.write("latitude,longitude,acq_date,acq_time,frp\n1.5,2.5,2024-03-04,930,7\n1.5,2.5,2024-03-04,,7\n")
+    lines = fire_rows.with_acquisition(feeds.read_fire_csv(spark, scratch_dir))
+    kept = lines.where(fire_rows.passes_line_rules(lines))
+    assert [r.line_no for r in kept.collect()] == [2]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
+
+
 def test_unreachable_address_with_odd_id_counts_as_failure():
     assert http_post_transport("http://127.0.0.1:9")("events/é 1", "{}") == 0
