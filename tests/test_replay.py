@@ -1,6 +1,7 @@
 """Topics replayed in the order of arrival show watermarks, running values and restarts."""
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -74,3 +75,24 @@ def test_replayed_running_hourly_updates_end_at_batch_values(spark, data_root):
     kept = latest.agg(F.sum("count")).first()[0]
     total = batch.agg(F.sum("count")).first()[0]
     assert 0.9 * total <= kept <= total
+
+
+def test_replayed_state_has_no_more_partitions_than_cores(spark, scratch_dir):
+    from hazardlake import schemas
+    from hazardlake.streaming import jobs
+    from hazardlake.streaming.replay import Replay
+    at = datetime(2024, 3, 4, 12)
+    body = bytearray(b'{"id": "q1", "time": "2024-03-04 11:59:00"}')  # made up for this test
+    fields = {"value": body, "topic": "earthquake-events", "partition": 0, "offset": 1, "timestamp": at, "timestampType": 0}
+    records = spark.createDataFrame([tuple(fields.get(f.name) for f in schemas.ENVELOPE.fields)], schemas.ENVELOPE)
+    replay = Replay(spark, {"quake_messages": records}, f"{scratch_dir}/replay", 12)
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        kept = jobs.replayed(spark, replay, jobs.timely(replay.stream("quake_messages")), scratch_dir, "few_partitions")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r.id for r in kept.collect()] == ["q1"]
+    state = os.listdir(f"{scratch_dir}/_checkpoints/rows/state/0")
+    assert len([p for p in state if p.isdigit()]) == cores
