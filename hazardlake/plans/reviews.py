@@ -71,7 +71,10 @@ def events_from_feeds(polls: DataFrame, lines: DataFrame, gazetteer: DataFrame)
     quakes = events.resolve_position(feeds.feature_rows(polls).withColumn("time", parse_event_time(F.col("time"))))
     quakes = dedup.first_arrival(quakes.where(events.quake_is_valid(quakes)), order=["fetched_at", "file_name", "pos"])
     nothing = {c: F.lit(None).cast(kind) for c, kind in (("latitude", "double"), ("longitude", "double"), ("city", "string"), ("country", "string"))}
-    fires = events.resolve_position(landed_fires(lines).withColumns(nothing))
+    # Inside a one-element explode a position is parsed once, however many rules use it.
+    placed = events.resolve_position(landed_fires(lines).withColumns(nothing))
+    fires = placed.withColumn("at", F.explode(F.array(F.struct("latitude", "longitude")))).withColumns(
+        {"latitude": F.col("at.latitude"), "longitude": F.col("at.longitude")}).drop("at")
     fires = dedup.first_arrival(fires.where(events.fire_is_valid(fires)), order=["snapshot", "line_no"])
     found = strict.grade_quakes(quakes, locator).unionByName(strict.grade_fires(fires, locator))
     return found.drop("kafka_timestamp", "partition", "offset", "processed_time")

@@ -63,3 +63,10 @@ def test_only_reports_of_alerted_quakes_are_shuffled(spark, tables):
     few = reviews.later_reports(alerted, records)._jdf.queryExecution().executedPlan().toString()
     many = reviews.later_reports(alerted, records, broadcast_ids=0)
     assert "BroadcastHashJoin" in few and many.count() == 0
+
+
+def test_fire_positions_are_parsed_once_whatever_rules_use_them(spark, tables):
+    tabs = [read_table(spark, tables, n) for n in ("quake_snapshots", "fire_rows", "gazetteer")]
+    plan = reviews.events_from_feeds(*tabs)._jdf.queryExecution().optimizedPlan().toString()
+    rules = [line for line in plan.splitlines() if "Filter" in line and "frp" in line]
+    assert rules and not any("split(" in line for line in rules)
