@@ -1,7 +1,9 @@
 """Pipeline stages keep the documents' own columns; clauses decide what an insult counts for."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,14 @@ def test_common_paragraphs_hold_no_unlike_documents_together(spark):
     found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
     assert all(found[500 + 90 * k + n] == found[k] == k for k in range(3) for n in range(90))
     assert len(set(found.values())) == 500
+
+
+def test_large_blocks_are_compared_in_little_memory():
+    """Made-up sets, every eighth of them alike: two full blocks meet without several whole matrices at once."""
+    sets = [np.array([*range(100 * (k % 8), 100 * (k % 8) + 60), 10_000 + k]) for k in range(2048)]
+    tracemalloc.start()
+    links = near_dedup.joined(sets, 80, 1024)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 2048 - 8 and all(a < 1024 <= b and a % 8 == b % 8 for a, b in links)
+    assert peak < 64 << 20
